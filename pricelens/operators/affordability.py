@@ -58,8 +58,11 @@ def game_payoff(games: DataFrame, code_maps: DataFrame, wages: DataFrame,
     )
 
 
-def payoff_table(payoff: DataFrame) -> DataFrame:
-    """Ten-column pay-off view of games with a positive price, rounded to cents."""
+def payoff_table(payoff: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ten-column pay-off view of games with a positive price, rounded to cents.
+
+    ``keep`` names extra pay-off columns to carry along (for model inputs).
+    """
     return payoff.filter(F.col("current_price") > 0).select(
         "listing_id", "country_code", "title", "region",
         r2("current_price").alias("current_price"),
@@ -70,4 +73,5 @@ def payoff_table(payoff: DataFrame) -> DataFrame:
         r2("play_hours_to_payoff").alias("play_hours_to_payoff"),
         r2("savings_usd").alias("savings_usd"),
         "days_since_release",
+        *keep,
     )
