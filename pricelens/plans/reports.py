@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import reports as rep
 from pricelens.plans.inputs import Inputs
+from pricelens.session import new_work_dir
+from pricelens.sources.io import new_run_id, write_table
 
 
 def hours_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +87,42 @@ def plan_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return rep.zip_tables(inp.games, inp.subs)
+
+
+REPORT_TABLES = ["zip_tables", "affordability_detail", "hours_pivot", "game_region_summary",
+                 "top_deals", "game_price_spread", "tier_price_pivot", "region_price_pivot",
+                 "price_dispersion", "region_affordability"]
+
+
+def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run and write the ten report tables, then the manifest of row counts.
+
+    Each run writes under ``{out_dir}/run=<id>/`` and the manifest goes last,
+    so a run is visible only once complete; the newest complete run
+    supersedes earlier ones (see ``pricelens.sources.io.latest_run``).
+    """
+    inp = Inputs(spark, data_dir)
+    root = out_dir or new_work_dir(spark, "reports")
+    run = f"{root}/run={new_run_id()}"
+    aff, games, subs = inp.aff.persist(), inp.games.persist(), inp.subs.persist()
+    tables = {
+        "zip_tables": rep.zip_tables(games, subs),
+        "affordability_detail": rep.affordability_detail(aff),
+        "hours_pivot": rep.hours_pivot(aff),
+        "game_region_summary": rep.game_region_summary(games),
+        "top_deals": rep.top_deals(games, 50),
+        "game_price_spread": rep.game_price_spread(games),
+        "tier_price_pivot": rep.tier_price_pivot(subs),
+        "region_price_pivot": rep.region_price_pivot(subs),
+        "price_dispersion": rep.price_dispersion(subs),
+        "region_affordability": rep.region_affordability(aff),
+    }
+    counts = []
+    for name in REPORT_TABLES:
+        path = write_table(tables[name], f"{run}/{name}")
+        counts.append((name, spark.read.parquet(path).count()))
+    manifest = spark.createDataFrame(counts, "report string, rows bigint")
+    write_table(manifest.coalesce(1), f"{run}/_manifest")
+    for df in (aff, games, subs):
+        df.unpersist()
+    return manifest
