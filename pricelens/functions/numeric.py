@@ -42,3 +42,13 @@ def r6(col: Column | str) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den``, NULL when ``den`` is NULL or zero (never raises under ANSI)."""
     return F.when(den != 0, num / den)
+
+
+def cents_mean(col: Column | str) -> Column:
+    """Mean of a column of cent amounts, summed exactly as integer cents.
+
+    The result does not depend on partitioning or summation order, and a
+    half-cent mean stays an exact tie for half-to-even rounding.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(F.rint(c * 100).cast("long")) / F.count(c) / 100.0

@@ -19,7 +19,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import r3, r6
+from pricelens.functions.numeric import cents_mean, r3, r6
 
 TOKEN_PATTERN = r"\b[a-z]{2,}\b"
 
@@ -116,7 +116,7 @@ def naming_patterns(features: DataFrame) -> DataFrame:
             F.struct(F.lit("has_colon").alias("pattern"), F.col("has_colon").alias("flag")))))
     long = long.withColumn("value", F.when(F.col("flag") == 1, F.lit("Yes")).otherwise(F.lit("No")))
     stats = long.groupBy("pattern", "value").agg(
-        F.count("original_price").alias("count"), r3(F.avg("original_price")).alias("mean"),
+        F.count("original_price").alias("count"), r3(cents_mean("original_price")).alias("mean"),
         r3(F.median("original_price")).alias("median"),
         r3(F.stddev_samp("original_price")).alias("std"))
     grid = features.sparkSession.createDataFrame(PATTERN_GRID, "pattern string, value string")

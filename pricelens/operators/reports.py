@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import r2
+from pricelens.functions.numeric import cents_mean, r2
 from pricelens.operators.order import first_by, position_index, top_k, top_k_per_group
 
 
@@ -19,11 +19,6 @@ def cents_sum(c: str) -> Column:
     return F.sum(F.rint(F.col(c) * 100).cast("long"))
 
 
-def cents_mean(c: str) -> Column:
-    """Mean of a cent-rounded column, exact and order-independent."""
-    return F.sum(F.rint(F.col(c) * 100).cast("long")) / F.count(c) / 100.0
-
-
 # --- subscription affordability -------------------------------------------
 
 

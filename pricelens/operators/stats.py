@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import r2, r3, r4
+from pricelens.functions.numeric import cents_mean, r2, r3, r4
 from pricelens.operators.order import first_by
 
 CORR_VARS = ["price", "hourly_wage_usd", "hours_to_afford"]
@@ -53,7 +53,7 @@ def describe(df: DataFrame, by: str, col: str) -> DataFrame:
     v = F.col(col)
     varp = F.var_pop(v)
     return df.groupBy(by).agg(
-        F.count(v).alias("count"), r3(F.avg(v)).alias("mean"), r3(F.median(v)).alias("median"),
+        F.count(v).alias("count"), r3(cents_mean(v)).alias("mean"), r3(F.median(v)).alias("median"),
         r3(F.stddev_samp(v)).alias("std"), r3(F.min(v)).alias("min"), r3(F.max(v)).alias("max"),
         F.when(varp > 0, r4(F.skewness(v))).alias("skewness"),
         F.when(varp > 0, r4(F.kurtosis(v))).alias("kurtosis"))
@@ -103,7 +103,7 @@ def wage_quartiles(wages: DataFrame, col: str = "hourly_wage_usd") -> DataFrame:
 
 def quartile_summary(q: DataFrame) -> DataFrame:
     return q.groupBy("quartile").agg(
-        r2(F.avg("hourly_wage_usd")).alias("mean_wage"), r2(F.min("hourly_wage_usd")).alias("min_wage"),
+        r2(cents_mean("hourly_wage_usd")).alias("mean_wage"), r2(F.min("hourly_wage_usd")).alias("min_wage"),
         r2(F.max("hourly_wage_usd")).alias("max_wage"), F.count("*").alias("regions"))
 
 

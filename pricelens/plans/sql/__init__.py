@@ -44,7 +44,11 @@ def build(query: str) -> str:
                          if not line.startswith(_PREFIX)).strip()
         ctes.append(f"{n} AS (\n{text}\n)")
     tail = "\n".join(line for line in body.splitlines() if not line.startswith(_PREFIX)).strip()
-    return (f"WITH {', '.join(ctes)}\n{tail}" if ctes else tail).rstrip(";")
+    if not ctes:
+        return tail.rstrip(";")
+    if tail[:5].upper() == "WITH ":
+        return f"WITH {', '.join(ctes)},\n{tail[5:]}".rstrip(";")
+    return f"WITH {', '.join(ctes)}\n{tail}".rstrip(";")
 
 
 def reference_sql() -> dict[str, str]:
