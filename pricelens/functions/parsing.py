@@ -24,7 +24,9 @@ GAME_PRICE_SYMBOLS = ["€", "£", "¥", "R$", "₹", "$"]
 
 # Characters Python's str.strip() removes: the Unicode white space plus the
 # ASCII file, group, record and unit separators.
-_WS = "\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c: Column | str) -> Column:
@@ -33,7 +35,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Trim white space of any kind at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(col_of(c), f"^[{_WS}]+|[{_WS}]+$", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def token_pattern(tokens: list[str]) -> str:
@@ -98,13 +100,17 @@ def release_age(c: Column | str, as_of: str = "2026-04-08") -> Column:
     return F.coalesce(F.datediff(F.to_date(F.lit(as_of)), d), F.lit(0)).cast("int")
 
 
-_TS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def scrape_time(c: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` to a zone-less timestamp; NULL if invalid."""
+    """Parse ``yyyy-MM-dd HH:mm:ss`` to a zone-less timestamp; NULL if invalid.
+
+    One format check, then fixed-position fields; an impossible date or time
+    (30 Feb, 25:00) gives NULL instead of an error.
+    """
     s = col_of(c)
-    parts = [F.regexp_extract(s, _TS, i).cast("int") for i in range(1, 7)]
+    parts = [F.substring(s, pos, n).cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(s.rlike(_TS), F.try_make_timestamp_ntz(*parts))
 
 

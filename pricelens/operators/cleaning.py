@@ -1,10 +1,10 @@
 """Cleaning operators: raw scraped rows to typed, US-dollar tables.
 
 Every operator is a narrow transformation or a join against a small lookup
-(symbols, rates, rules, countries). Spark sizes those lookups at planning
-time and broadcasts them when they are small, so a fact table is never
-shuffled for cleaning; the one shuffle is the offer/listing de-duplication
-that collapses reloaded copies.
+(symbols, rates, rules, countries). Lookups are broadcast after a row-count
+check (``bounded_broadcast``), so a fact table is never shuffled for
+cleaning; the one shuffle is the offer/listing de-duplication that collapses
+reloaded copies.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pricelens.functions.parsing import (
     scrape_time,
     strip_ws,
 )
-from pricelens.sources.tables import lookup, map_column
+from pricelens.sources.tables import bounded_broadcast, lookup, map_column
 
 WAGE_HOURS_PER_YEAR = 2080.0
 
@@ -242,6 +242,7 @@ def apply_price_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
                  F.max("rule_id").alias("__an_id"))
             .withColumnRenamed("region", "__an_region")
             .withColumnRenamed("plan_type", "__an_plan"))
+    specific, anyp = bounded_broadcast(specific), bounded_broadcast(anyp)
     out = (df.join(specific, (F.col("platform") == F.col("__sp_platform"))
                    & (F.col("region") == F.col("__sp_region"))
                    & (F.col("plan_type") == F.col("__sp_plan")), "left")

@@ -32,16 +32,22 @@ def english_stop_words() -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
-def title_terms(col: str, stop_words: tuple[str, ...] | None = None) -> F.Column:
-    """Unigrams and bigrams of a title after lower-casing and stop-word removal."""
+def title_tokens(col: str, stop_words: tuple[str, ...] | None = None) -> F.Column:
+    """Lower-cased word tokens of a title with stop words removed, in order."""
     stops = F.array(*[F.lit(w) for w in (stop_words or english_stop_words())])
-    toks = F.filter(F.regexp_extract_all(F.lower(F.col(col)), F.lit(TOKEN_PATTERN), 0),
+    return F.filter(F.regexp_extract_all(F.lower(F.col(col)), F.lit(TOKEN_PATTERN), 0),
                     lambda t: ~F.array_contains(stops, t))
-    bigrams = F.when(F.size(toks) >= 2, F.transform(
-        F.sequence(F.lit(1), F.size(toks) - 1),
-        lambda i: F.concat(F.element_at(toks, i), F.lit(" "), F.element_at(toks, i + 1))
-    )).otherwise(F.array().cast("array<string>"))
-    return F.concat(toks, bigrams)
+
+
+def with_bigrams(tokens: F.Column) -> F.Column:
+    """Tokens followed by the bigrams of adjacent tokens.
+
+    ``tokens`` should be a column reference (tokens computed in an earlier
+    projection), since it is read several times here.
+    """
+    rest = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
+    pairs = F.zip_with(tokens, rest, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(tokens, F.filter(pairs, lambda x: x.isNotNull()))
 
 
 def top_keywords(docs: DataFrame, text: str = "title", by: list[str] | None = None,
@@ -53,10 +59,11 @@ def top_keywords(docs: DataFrame, text: str = "title", by: list[str] | None = No
     by = by or []
     d = docs.filter(F.col(text).isNotNull())
     distinct = d.groupBy(*by, text).agg(F.count("*").alias("m"))
-    n_docs = d.groupBy(*by).agg(F.count("*").alias("N")) if by else \
-        d.agg(F.count("*").alias("N"))
+    n_docs = distinct.groupBy(*by).agg(F.sum("m").alias("N")) if by else \
+        distinct.agg(F.sum("m").alias("N"))
 
-    tf = (distinct.select(*by, text, "m", F.explode(title_terms(text)).alias("term"))
+    toks = distinct.select(*by, text, "m", title_tokens(text).alias("__toks"))
+    tf = (toks.select(*by, text, "m", F.explode(with_bigrams(F.col("__toks"))).alias("term"))
           .groupBy(*by, text, "m", "term").agg(F.count("*").alias("tf")))
     totals = tf.groupBy(*by, "term").agg(F.sum(F.col("tf") * F.col("m")).alias("total"),
                                          F.sum("m").alias("df"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import affordability as aff_ops
 from pricelens.operators import cleaning
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import bounded_broadcast, read_table
 
 
 class Inputs:
@@ -31,11 +31,11 @@ class Inputs:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return cleaning.clean_fx(self.raw("fx_quotes"))
+        return bounded_broadcast(cleaning.clean_fx(self.raw("fx_quotes")))
 
     @cached_property
     def wages(self) -> DataFrame:
-        return cleaning.clean_wages(self.raw("wage_payloads"), self.code_maps)
+        return bounded_broadcast(cleaning.clean_wages(self.raw("wage_payloads"), self.code_maps))
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -44,7 +44,7 @@ class Inputs:
     @cached_property
     def priced_subs(self) -> DataFrame:
         return cleaning.price_subscriptions(self.offers, self.code_maps, self.rates,
-                                            self.raw("price_rules"))
+                                            bounded_broadcast(self.raw("price_rules")))
 
     @cached_property
     def subs(self) -> DataFrame:

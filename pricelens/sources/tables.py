@@ -39,15 +39,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
-def lookup(code_maps: DataFrame, kind: str) -> DataFrame:
-    """One kind of the ``code_maps`` lookups as ``(key, value)``.
+# Largest lookup (in rows) that joins broadcast it; beyond it, joins shuffle.
+# Override with the session setting ``pricelens.broadcast.maxRows``.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small.
 
-    Lookups are small by nature (symbols, tiers, countries); joins against
-    them are left to Spark's size-checked broadcast choice.
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the answer is "too big"; a large side is returned unmarked and the
+    join falls back to a shuffle (sort-merge) join.
     """
-    return (code_maps.filter(F.col("kind") == F.lit(kind))
-            .select("key", "value")
-            .dropDuplicates(["key"]))
+    limit = max_rows or int(df.sparkSession.conf.get("pricelens.broadcast.maxRows",
+                                                     str(BROADCAST_MAX_ROWS)))
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
+def lookup(code_maps: DataFrame, kind: str) -> DataFrame:
+    """One kind of the ``code_maps`` lookups as ``(key, value)``, marked for
+    broadcast when small. Keys are unique within a kind."""
+    return bounded_broadcast(code_maps.filter(F.col("kind") == F.lit(kind)).select("key", "value"))
 
 
 def map_column(df: DataFrame, col: str | Column, table: DataFrame, out: str,
