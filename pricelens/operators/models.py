@@ -222,7 +222,7 @@ def _payoff_stages(estimator) -> Pipeline:
 
 
 def fit_payoff_regressor(rows: DataFrame, target: str, rounds: int = 200):
-    gbt = GBTRegressor(maxIter=rounds, stepSize=0.05, maxDepth=4, maxBins=64, labelCol=target,
+    gbt = GBTRegressor(maxIter=rounds, stepSize=0.05, maxDepth=4, maxBins=32, labelCol=target,
                        featuresCol="features", seed=SEED)
     model = _payoff_stages(gbt).fit(rows.filter(~F.col("is_test")))
     pred = model.transform(rows.filter(F.col("is_test"))).select(

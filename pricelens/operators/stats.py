@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import cents_mean, r2, r3, r4
 from pricelens.operators.order import first_by
+from pricelens.sources.tables import bounded_broadcast
 
 CORR_VARS = ["price", "hourly_wage_usd", "hours_to_afford"]
 
@@ -121,7 +122,9 @@ def histogram(df: DataFrame, chart: str, by: str, col: str, bins: int,
         joined = vals.crossJoin(F.broadcast(rng))  # one row
     else:
         rng = vals.groupBy("grp").agg(F.min("v").alias("lo_"), F.max("v").alias("hi_"))
-        joined = vals.join(rng, "grp")
+        # One row per group: broadcast after a size check, so a hot group is
+        # never gathered into one task by a shuffle join.
+        joined = vals.join(bounded_broadcast(rng), "grp")
     width = (F.col("hi_") - F.col("lo_")) / F.lit(float(bins))
     idx = F.when(F.col("hi_") == F.col("lo_"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo_")) / width).cast("int") + 1, F.lit(bins)))
@@ -144,7 +147,7 @@ def box_summary(df: DataFrame, chart: str, by: str, col: str) -> DataFrame:
     lo_f = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi_f = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     inside = (F.col("v") >= lo_f) & (F.col("v") <= hi_f)
-    agg = vals.join(q, "grp").groupBy("grp", "q1", "median", "q3").agg(
+    agg = vals.join(bounded_broadcast(q), "grp").groupBy("grp", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("v"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("v"))).alias("whisker_hi"),
         F.count_if(~inside).alias("outliers"))
