@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pricelens job relies on: ANSI semantics, UTC session clock,
 # adaptive execution (partition coalescing and skew-join splitting).
@@ -50,3 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/pricelens/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used for intermediates that are much smaller than their inputs and that a
+    plan reads several times: the inputs are scanned once, and the written
+    files outlive a lost executor (unlike a cache).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
