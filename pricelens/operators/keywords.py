@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import cents_mean, r3, r6
+from pricelens.session import materialize
 
 TOKEN_PATTERN = r"\b[a-z]{2,}\b"
 
@@ -51,16 +52,23 @@ def with_bigrams(tokens: F.Column) -> F.Column:
 
 
 def top_keywords(docs: DataFrame, text: str = "title", by: list[str] | None = None,
-                 max_features: int = 500, n: int = 30) -> DataFrame:
+                 max_features: int = 500, n: int = 30, min_docs: int = 1) -> DataFrame:
     """Top ``n`` terms per group by mean TF-IDF weight (score to 6 places).
 
-    ``docs`` holds one row per document; rows with a NULL text are ignored.
+    ``docs`` holds one row per document; rows with a NULL text are ignored,
+    and so are groups (when ``by`` is given) with fewer than ``min_docs``
+    documents. The distinct
+    (group, text) counts are written once to the checkpoint folder: every
+    later step reads them, and they are far smaller than ``docs``.
     """
     by = by or []
     d = docs.filter(F.col(text).isNotNull())
-    distinct = d.groupBy(*by, text).agg(F.count("*").alias("m"))
+    distinct = materialize(d.groupBy(*by, text).agg(F.count("*").alias("m")))
     n_docs = distinct.groupBy(*by).agg(F.sum("m").alias("N")) if by else \
         distinct.agg(F.sum("m").alias("N"))
+    if by and min_docs > 1:
+        n_docs = n_docs.filter(F.col("N") >= min_docs)
+        distinct = distinct.join(n_docs.select(*by), by, "left_semi")
 
     toks = distinct.select(*by, text, "m", title_tokens(text).alias("__toks"))
     tf = (toks.select(*by, text, "m", F.explode(with_bigrams(F.col("__toks"))).alias("term"))
@@ -104,11 +112,9 @@ def keywords_by_discount(games: DataFrame, max_features: int = 300, n: int = 20)
 
 def keywords_by_region(games: DataFrame, min_docs: int = 5, max_features: int = 300,
                        n: int = 15) -> DataFrame:
-    titled = games.filter(F.col("title").isNotNull())
-    big = (titled.groupBy("region_name").agg(F.count("*").alias("docs"))
-           .filter(F.col("docs") >= min_docs).select("region_name"))
-    return top_keywords(titled.join(big, "region_name", "left_semi"), by=["region_name"],
-                        max_features=max_features, n=n)
+    """Top keywords per store region with at least ``min_docs`` titled rows."""
+    return top_keywords(games, by=["region_name"], max_features=max_features, n=n,
+                        min_docs=min_docs)
 
 
 PATTERN_GRID = [("has_number", "Yes"), ("has_number", "No"), ("has_colon", "Yes"), ("has_colon", "No")]
