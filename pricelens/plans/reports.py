@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.operators import history
 from pricelens.operators import reports as rep
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
@@ -126,3 +127,8 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     for df in (aff, games, subs):
         df.unpersist()
     return manifest
+
+
+def offer_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US-dollar repricing of each plan between consecutive scrape dates."""
+    return history.price_changes(Inputs(spark, data_dir).subs)
