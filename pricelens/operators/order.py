@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.session import materialize
+
 
 def first_by(df: DataFrame, keys: list[str], order: list[Column | str], cols: list[str]) -> DataFrame:
     """One row per ``keys``: the columns of the row lowest in ``order``.
@@ -51,9 +53,12 @@ def position_index(df: DataFrame, order_col: str, pos_col: str = "pos",
     """Add ``pos`` = 1-based position of each row in ascending ``order_col``.
 
     ``order_col`` must be unique and non-NULL. The quantile boundaries are a
-    one-row aggregate; the per-range counts have one row per range.
+    one-row aggregate; the per-range counts have one row per range. The input
+    is read three times (bounds, counts, ranks), so it is first written once
+    to the checkpoint folder rather than recomputed from its sources.
     """
     spark = df.sparkSession
+    df = materialize(df)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = max(1, n)
     fracs = [i / n for i in range(1, n)]

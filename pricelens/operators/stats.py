@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import cents_mean, r2, r3, r4
 from pricelens.operators.order import first_by
+from pricelens.session import materialize
 from pricelens.sources.tables import bounded_broadcast
 
 CORR_VARS = ["price", "hourly_wage_usd", "hours_to_afford"]
@@ -138,9 +139,14 @@ def histogram(df: DataFrame, chart: str, by: str, col: str, bins: int,
 
 
 def box_summary(df: DataFrame, chart: str, by: str, col: str) -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts."""
-    vals = df.select(F.col(by).cast("string").alias("grp"), F.col(col).cast("double").alias("v")) \
-        .filter(F.col("v").isNotNull() & F.col("grp").isNotNull())
+    """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts.
+
+    The two-column values are read twice (quartiles, then whiskers), so they
+    are written once to the checkpoint folder instead of being recomputed.
+    """
+    vals = materialize(
+        df.select(F.col(by).cast("string").alias("grp"), F.col(col).cast("double").alias("v"))
+        .filter(F.col("v").isNotNull() & F.col("grp").isNotNull()))
     q = (vals.groupBy("grp").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
          .select("grp", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3")))
