@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import cents_mean, r2
 from pricelens.operators.order import first_by, position_index, top_k, top_k_per_group
+from pricelens.session import materialize
 
 
 def cents_sum(c: str) -> Column:
@@ -150,9 +151,15 @@ def game_region_summary(games: DataFrame) -> DataFrame:
 
 
 def game_price_spread(games: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` titles whose first price per store region varies most.
+
+    The per (title, region) prices are read twice (spreads, then the kept
+    titles' rows), so they are written once rather than recomputed.
+    """
     titled = games.filter(F.col("title").isNotNull())
-    per_region = first_by(titled, ["title", "region_name"], ["listing_id"], ["current_price"]) \
-        .withColumnRenamed("current_price", "price")
+    per_region = materialize(
+        first_by(titled, ["title", "region_name"], ["listing_id"], ["current_price"])
+        .withColumnRenamed("current_price", "price"))
     spread = (per_region.groupBy("title")
               .agg(r2(F.max("price") - F.min("price")).alias("spread")))
     kept = spread.orderBy(F.col("spread").desc(), F.col("title")).limit(n)
