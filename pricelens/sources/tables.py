@@ -39,6 +39,34 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*cols) if cols else df
 
 
+# Cell texts that headed CSV files use for a missing value, besides the
+# empty cell: "N/A" and "NA".
+MISSING_TOKENS = ["", "N/A", "NA"]
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Scan headed CSV files (quoted fields, possibly with line breaks, and an
+    optional byte-order mark) with missing-value cells as NULL.
+
+    Cells are read as text first, so that ``N/A`` and ``NA`` can be nulled
+    before typing; then, when ``schema`` (a DDL string) is given, columns are
+    matched to it by header name and cast with ``try_cast`` (a cell that does
+    not fit its type becomes NULL instead of failing the scan). Header names
+    lose a leading byte-order mark and surrounding spaces.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True)
+           .option("quote", '"').option("escape", '"').option("inferSchema", False)
+           .csv(path))
+    names = [c.lstrip("\ufeff").strip() for c in raw.columns]
+    cells = [F.when(~F.trim(F.col(f"`{old}`")).isin(MISSING_TOKENS), F.col(f"`{old}`")).alias(new)
+             for old, new in zip(raw.columns, names)]
+    df = raw.select(*cells)
+    if schema is None:
+        return df
+    fields = spark.createDataFrame([], schema).schema.fields
+    return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields])
+
+
 # Largest lookup (in rows) that joins broadcast it; beyond it, joins shuffle.
 # Override with the session setting ``pricelens.broadcast.maxRows``.
 BROADCAST_MAX_ROWS = 200_000
