@@ -19,9 +19,15 @@ AS_OF = "2026-04-08"
 
 
 def paid_only(df: DataFrame, col: str = "price") -> DataFrame:
+    """Rows with a positive price."""
     return df.filter(F.col(col) > 0)
 
 
+def discounted_only(games: DataFrame, col: str = "discount") -> DataFrame:
+    """Game rows with a negative (signed) discount, plus its size as ``abs_discount``."""
+    return games.filter(F.col(col) < 0).withColumn("abs_discount", F.abs(col))
+
+
 def affordability(subs: DataFrame, wages: DataFrame) -> DataFrame:
     """Paid subscriptions joined to wages on region = country_name.
 

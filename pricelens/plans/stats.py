@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import stats
-from pricelens.operators.affordability import payoff_table
+from pricelens.operators.affordability import discounted_only, payoff_table
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
 from pricelens.sources.io import write_metrics, write_table
@@ -62,7 +62,7 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    disc = inp.games.filter(F.col("discount") < 0).withColumn("abs_discount", F.abs("discount"))
+    disc = discounted_only(inp.games)
     return (stats.box_summary(disc, "discount", "region_name", "abs_discount")
             .unionByName(stats.box_summary(inp.subs.filter(F.col("price") > 0), "price", "platform", "price"))
             .unionByName(stats.box_summary(_wage_quartiles(inp.aff), "wage", "quartile", "hourly_wage_usd")))

@@ -67,6 +67,36 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) ->
     return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields])
 
 
+def normalise_header(name: str) -> str:
+    """A header as a column name: trimmed, lower-cased, spaces to underscores."""
+    return "_".join(name.strip().lower().split())
+
+
+def conform_columns(df: DataFrame, aliases: dict[str, list[str]], prefix: str = "",
+                    tags: dict[str, str] | None = None) -> DataFrame:
+    """Project a table with loosely named headers onto a fixed layout.
+
+    Headers are compared after ``normalise_header``. Each output column
+    ``prefix + name`` takes the first of its ``aliases`` that is present, and
+    a missing one raises ``ValueError`` naming the candidates. ``tags`` adds
+    literal columns (for example the source and kind of the table). This is
+    a projection only: nothing is scanned until the result is used.
+    """
+    present = {}
+    for c in df.columns:
+        present.setdefault(normalise_header(c), c)
+    cols = []
+    for name, candidates in aliases.items():
+        found = next((present[normalise_header(a)] for a in candidates
+                      if normalise_header(a) in present), None)
+        if found is None:
+            raise ValueError(f"no column for {name!r} among {candidates!r}; have {df.columns!r}")
+        cols.append(F.col(f"`{found}`").alias(prefix + name))
+    for name, value in (tags or {}).items():
+        cols.append(F.lit(value).alias(prefix + name))
+    return df.select(*cols)
+
+
 # Largest lookup (in rows) that joins broadcast it; beyond it, joins shuffle.
 # Override with the session setting ``pricelens.broadcast.maxRows``.
 BROADCAST_MAX_ROWS = 200_000

@@ -65,3 +65,4 @@ def test_random_histories_match_brute_force(spark):
                      rnd.choice(["Basic", "Plus"]), rnd.choice([0.0, 1.99, 4.5, 4.99, 10.0, 12.49]),
                      ts(rnd.randint(1, 9), rnd.randint(0, 3))))
     assert collect(price_changes(spark.createDataFrame(rows, SCHEMA))) == brute_force(rows)
+

@@ -40,3 +40,24 @@ def test_types_columns_by_header_name(spark):
     assert [tuple(r) for r in df.collect()] == [
         (1.5, "Atlantis, North"), (None, "Nowhere"), (None, "Two\nLines"), (None, "Farland"),
         (2.0, "Midland")]
+
+
+def test_conform_columns_takes_first_alias_and_tags(spark):
+    from pricelens.sources.tables import conform_columns
+
+    # Made-up table with loosely written headers.
+    df = spark.createDataFrame([("Nowhere", "9.99", "x")], ["  Country Name ", "Price USD", "Price"])
+    out = conform_columns(df, {"region": ["region", "country name"], "price": ["price usd", "price"]},
+                          prefix="sub_", tags={"source": "plans", "kind": "subscription"})
+    assert out.columns == ["sub_region", "sub_price", "sub_source", "sub_kind"]
+    assert tuple(out.first()) == ("Nowhere", "9.99", "plans", "subscription")
+
+
+def test_conform_columns_fails_without_any_alias(spark):
+    import pytest
+
+    from pricelens.sources.tables import conform_columns
+
+    df = spark.createDataFrame([("a",)], ["other"])
+    with pytest.raises(ValueError, match="region"):
+        conform_columns(df, {"region": ["region", "country"]})
