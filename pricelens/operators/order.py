@@ -80,3 +80,36 @@ def position_index(df: DataFrame, order_col: str, pos_col: str = "pos",
     return (local.join(F.broadcast(offsets), "__bucket")
             .withColumn(pos_col, (F.col("__offset") + F.col("__local")).cast("long"))
             .drop("__bucket", "__local", "__offset"))
+
+
+def rank_within_groups(df: DataFrame, group: list[str], value: str, tie: str,
+                       rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
+    """Add ``rank`` = 1-based position of each row within its group, in
+    ascending (``value``, ``tie``) order; ``value`` must be non-NULL and
+    (group, ``tie``) unique.
+
+    A plain ``row_number`` window sorts each group in one task, so a group
+    holding a third of the table would be one task. Here each group's rows are
+    cut into ranges of ``value`` at approximate per-group quantiles (a
+    partial aggregate, one row per group), ranked inside each (group, range)
+    in parallel, and shifted by the row counts of the group's earlier ranges
+    (one row per group and range). Equal values fall in one range, so the
+    order across ranges is exact.
+    """
+    spark = df.sparkSession
+    n = max(1, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df = materialize(df)
+    fracs = [i / n for i in range(1, n)] or [0.5]
+    bounds = df.groupBy(*group).agg(F.percentile_approx(value, fracs, 10000).alias("__bounds"))
+    key = F.col(value)
+    tagged = (df.join(bounds, group)
+              .withColumn("__bucket", F.size(F.filter("__bounds", lambda b: b < key)))
+              .drop("__bounds"))
+    local = tagged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*group, "__bucket").orderBy(value, tie)))
+    counts = tagged.groupBy(*group, "__bucket").agg(F.count("*").alias("__n"))
+    before = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    return (local.join(offsets, [*group, "__bucket"])
+            .withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("long"))
+            .drop("__bucket", "__local", "__offset"))
