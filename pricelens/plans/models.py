@@ -169,8 +169,8 @@ def train_payoff_models(spark: SparkSession, data_dir: str, out: str) -> DataFra
 
 def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "payoff_models")
-    result = train_payoff_models(spark, data_dir, out)
-    return spark.createDataFrame(result.collect(), result.schema)
+    # One metrics row per fitted model, built from the fits' own results.
+    return train_payoff_models(spark, data_dir, out)
 
 
 def load_payoff_models(path: str) -> dict[str, PipelineModel]:

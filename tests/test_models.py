@@ -52,3 +52,18 @@ def test_forest_importances_and_save_load(spark):
     assert a == b
     metrics = m.regression_metrics(pred, "price").first()
     assert metrics.r2 > 0.5
+
+
+def test_training_job_saves_loadable_models_and_metrics(spark, small_dir):
+    from pricelens.plans import models as plans
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/payoff"
+    result = plans.train_payoff_models(spark, small_dir, out)
+    rows = {r.model: r for r in result.collect()}
+    assert set(rows) == set(plans.PAYOFF_MODELS)
+    assert all(r.train_rows > 0 and r.test_rows > 0 for r in rows.values())
+    loaded = plans.load_payoff_models(out)
+    assert set(loaded) == set(plans.PAYOFF_MODELS)
+    assert all(isinstance(v, PipelineModel) for v in loaded.values())
+    saved = {r.name for r in plans.saved_metrics(spark, out).collect()}
+    assert saved == set(plans.PAYOFF_MODELS)
