@@ -128,3 +128,36 @@ def clean_title(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     x = col_of(c)
     return x.isNull() | (strip_ws(x) == "")
+
+
+def _last_pos(s: Column, ch: str) -> Column:
+    """1-based position of the last ``ch`` in ``s``; 0 when absent."""
+    back = F.locate(ch, F.reverse(s))
+    return F.when(back > 0, F.length(s) - back + 1).otherwise(F.lit(0))
+
+
+def grouped_amount_from_text(c: Column | str, tokens: list[str] = CURRENCY_TOKENS) -> Column:
+    """Read a price text as a number, understanding thousands separators.
+
+    Trim and delete the currency tokens as ``amount_from_text`` does, then
+    keep ASCII digits, dots and commas. With both a dot and a comma, the one
+    written last is the decimal mark and the other groups thousands
+    ("1.234,56" and "1,234.56" are both 1234.56). A lone comma followed by
+    one or two digits is a decimal mark ("9,99"); other commas group
+    thousands ("1,260", "1,822,090"). A single dot is a decimal mark; several
+    dots group thousands ("1.234.567"). Anything left that is not a plain
+    decimal number gives NULL.
+    """
+    s = F.regexp_replace(_delete_tokens(strip_ws(c), tokens), "[^0-9.,]", "")
+    dot, comma = _last_pos(s, "."), _last_pos(s, ",")
+    n_dots = F.length(s) - F.length(F.replace(s, F.lit("."), F.lit("")))
+    n_commas = F.length(s) - F.length(F.replace(s, F.lit(","), F.lit("")))
+    decimal = (F.when((dot > 0) & (comma > 0), F.when(dot > comma, F.lit(".")).otherwise(F.lit(",")))
+               .when((comma > 0) & (n_commas == 1) & (F.length(s) - comma <= 2), F.lit(","))
+               .when((dot > 0) & (n_dots == 1), F.lit("."))
+               .otherwise(F.lit("")))
+    grouping = F.when(decimal == ".", F.lit(",")).when(decimal == ",", F.lit(".")).otherwise(F.lit(""))
+    digits = F.when(grouping == "", F.regexp_replace(s, "[.,]", "")).otherwise(F.replace(s, grouping, F.lit("")))
+    number = F.when(decimal == ",", F.replace(digits, F.lit(","), F.lit("."))).otherwise(digits)
+    ok = number.rlike(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    return F.when(ok, number.try_cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions import derive
-from pricelens.functions.parsing import CURRENCY_TOKENS, amount_from_text, clean_title, discount_value, is_blank, release_age as release_age_expr
+from pricelens.functions.parsing import CURRENCY_TOKENS, amount_from_text, clean_title, grouped_amount_from_text, discount_value, is_blank, release_age as release_age_expr
 from pricelens.operators import cleaning
 from pricelens.operators import affordability as aff_ops
 from pricelens.plans.inputs import Inputs
@@ -22,6 +22,17 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
                          amount_from_text("price", CURRENCY_TOKENS).alias("amount"))
 
 
+def amounts_grouping_aware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plan offer's price text read two ways: by the decimal-comma rule
+    (``amount``) and with thousands separators understood (``amount_grouped``),
+    with a flag where the two readings differ."""
+    offers = Inputs(spark, data_dir).raw("plan_offers")
+    a = amount_from_text("price", CURRENCY_TOKENS)
+    g = grouped_amount_from_text("price", CURRENCY_TOKENS)
+    return offers.select("offer_id", "price", a.alias("amount"), g.alias("amount_grouped"),
+                         (~a.eqNullSafe(g)).alias("differs"))
+
+
 def resolve_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plan offer row with the ISO code of its printed symbol."""
     inp = Inputs(spark, data_dir)
