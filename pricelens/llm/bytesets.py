@@ -47,7 +47,7 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def sliced(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20):
+def sliced(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     """Split a batch into runs of rows whose texts hold about ``max_bytes``.
 
     Bounds the memory of per-byte work; a single longer text is its own run.

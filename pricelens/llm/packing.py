@@ -134,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
         encoder, packer = encoder_for(shared.value), Packer(limits)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in sliced(batch, text, 24 << 20):
+            for part in sliced(batch, text, 8 << 20):
                 ids, offsets = encoder.encode(part.column(1), end_id)
                 lengths = np.diff(offsets)
                 loss = lengths
