@@ -114,43 +114,53 @@ def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISC
                 (s["end"] + F.col("x.spans.end")).alias("end"))))).alias("t")).select(
         "doc_key", "value", "context", "t.*")
     near = stored(near)
-    joint = stored(near.groupBy("value", "term").agg(
+    total = texts.count()
+    joint = near.groupBy("value", "term").agg(
         F.countDistinct("context").alias("contexts"), F.countDistinct("doc_key").alias("together"))
-        .filter(F.col("contexts") >= least_contexts))
     holders = near.groupBy("value").agg(F.countDistinct("doc_key").alias("holding"))
-    wanted = joint.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    total = texts.agg(F.count(F.lit(1)).alias("total"))
-    share = F.log(F.col("together") * F.col("total") / (F.col("holding") * F.col("documents"))) / F.log(
-        F.col("total") / F.col("holding"))
-    revealing = (joint.join(holders, "value").join(spread, "term").crossJoin(total)
-                 .filter("total > holding").filter(share >= disclosure).select("value", "term"))
-    return near.join(stored(revealing), ["value", "term"]).select("doc_key", "start", "end").distinct()
-
-
-def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, text_hash, spans, all_spans)`` of every row.
-
-    ``spans`` holds the values found by form, ``all_spans`` also the words that
-    reveal them (kind 4). A null text is empty. ``text_hash`` tells rows with a
-    repeated id apart.
+    beside = near.groupBy("term").agg(F.countDistinct("doc_key").alias("documents"))
+
+    def carried(pairs: DataFrame) -> DataFrame:
+        share = F.log(F.col("together") * total / (F.col("holding") * F.col("documents"))) / F.log(
+            total / F.col("holding"))
+        return pairs.filter((F.col("holding") < total) & (share >= disclosure)).drop("documents")
+
+    # A word is in no fewer documents than it is near any value in. What cannot
+    # reach the threshold with that number is out before the corpus is counted.
+    able = stored(carried(joint.filter(F.col("contexts") >= least_contexts).join(holders, "value").join(beside, "term")))
+    words = texts.select(F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    spread = words.join(able.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
+        F.count(F.lit(1)).alias("documents"))
+    revealing = stored(carried(able.join(spread, "term")).select("value", "term"))
+    return near.join(revealing, ["value", "term"]).select("doc_key", "start", "end").distinct()
+
+
+def find_personal_data(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row with ``_base`` and ``_all``.
+
+    ``_base`` holds the values found by form, ``_all`` also the words that
+    reveal them (kind 4). A null text is empty. Rows with a repeated id are told
+    apart by their texts.
     """
-    whole = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = whole.select("doc_id", F.xxhash64("text").alias("text_hash"), base_spans(F.col("text")).alias("spans"), "text")
+    whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    found = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("_key"),
+                        base_spans(body).alias("_base"), body.alias("_text"), *keep)
     found = stored(found.select(
-        "doc_id", "text_hash", "spans",
-        F.transform("spans", lambda s: F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                                   F.least(s["start"], F.lit(CONTEXT_CHARS)))).alias("before"),
-        F.transform("spans", lambda s: F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS))).alias("after")))
-    key = F.struct("doc_id", "text_hash").alias("doc_key")
-    terms = revealing_terms(found.filter(F.size("spans") > 0).select(key, "spans", "before", "after"), whole)
-    added = terms.groupBy("doc_key").agg(F.collect_list(F.struct(
-        F.col("start"), F.col("end"), F.lit(len(KINDS)).alias("kind"), F.lit(None).cast("string").alias("value"))).alias("terms"))
-    added = stored(added.select(F.col("doc_key.doc_id").alias("id"), F.col("doc_key.text_hash").alias("hash"), "terms"))
-    joined = found.join(added, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    return joined.select("doc_id", "text_hash", "spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
-        F.array_sort(F.concat("spans", "terms"))).alias("all_spans"))
+        "_key", "_base",
+        F.transform("_base", lambda s: F.substring(F.col("_text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
+                                                   F.least(s["start"], F.lit(CONTEXT_CHARS)))).alias("_before"),
+        F.transform("_base", lambda s: F.substring(F.col("_text"), s["end"] + 1, F.lit(CONTEXT_CHARS))).alias("_after"), *keep))
+    # Words are looked for near values only, so most rows are done and stay where they are.
+    some = found.filter(F.size("_base") > 0)
+    terms = revealing_terms(some.select(F.col("_key").alias("doc_key"), F.col("_base").alias("spans"),
+                                        F.col("_before").alias("before"), F.col("_after").alias("after")), whole)
+    added = stored(terms.groupBy("doc_key").agg(F.collect_list(F.struct(
+        "start", "end", F.lit(len(KINDS)).alias("kind"), F.lit(None).cast("string").alias("value"))).alias("_terms")))
+    joined = some.join(added, F.col("_key").eqNullSafe(F.col("doc_key")), "left").select(
+        "_base", F.array_sort(F.concat("_base", F.coalesce("_terms", F.array().cast(SPAN)))).alias("_all"), *keep)
+    return found.filter(F.size("_base") == 0).select("_base", F.col("_base").alias("_all"), *keep).union(joined)
 
 
 def listed(spans: str) -> Column:
@@ -165,10 +175,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
     Overlapping values are replaced together, under the first one's kind.
     ``n_chars``, where there is one, follows the text.
     """
-    found = find_personal_data(docs).filter(F.size("all_spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("all_spans").alias("_spans"))
-    joined = docs.join(stored(found.dropDuplicates(["_id", "_hash"])),
-                       F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    joined = find_personal_data(docs, docs.columns)
     labels = F.array(*[F.lit(p) for p in PLACEHOLDERS.values()])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -177,19 +184,19 @@ def sanitised(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= acc["at"], F.concat(acc["parts"], kept)).otherwise(acc["parts"]).alias("parts"))
 
-    clean = F.aggregate("_spans", start, replace, lambda acc: F.concat(
+    clean = F.aggregate("_all", start, replace, lambda acc: F.concat(
         F.array_join(acc["parts"], ""), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    out = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
+    out = joined.withColumn("text", F.when(F.size("_all") == 0, F.col("text")).otherwise(clean))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
+        out = out.withColumn("n_chars", F.when(F.size("_all") == 0, F.col("n_chars")).otherwise(F.length("text")).cast(kind))
     return out.select(docs.columns)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document, counted by kind and listed by position."""
-    found = find_personal_data(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    found = find_personal_data(read_table(spark, data_dir, "documents"), ["doc_id"])
+    counts = [F.size(F.filter("_base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
               for k, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(listed("spans"), 256).alias("base_sha256"),
-                        listed("all_spans").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed("_base"), 256).alias("base_sha256"),
+                        listed("_all").alias("spans"))
