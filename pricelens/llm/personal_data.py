@@ -130,8 +130,7 @@ def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISC
     able = stored(carried(joint.filter(F.col("contexts") >= least_contexts).join(holders, "value").join(beside, "term")))
     words = texts.select(F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    spread = words.join(able.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("documents"))
+    spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     revealing = stored(carried(able.join(spread, "term")).select("value", "term"))
     return near.join(revealing, ["value", "term"]).select("doc_key", "start", "end").distinct()
 
