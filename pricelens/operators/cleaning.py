@@ -2,7 +2,7 @@
 
 Every operator is a narrow transformation or a join against a small lookup
 (symbols, rates, rules, countries). Lookups are broadcast after a row-count
-check (``bounded_broadcast``), so a fact table is never shuffled for
+check by size, so a fact table is never shuffled for
 cleaning; the one shuffle is the offer/listing de-duplication that collapses
 reloaded copies.
 """
@@ -23,7 +23,7 @@ from pricelens.functions.parsing import (
     scrape_time,
     strip_ws,
 )
-from pricelens.sources.tables import bounded_broadcast, lookup, map_column
+from pricelens.sources.tables import lookup, map_column
 
 WAGE_HOURS_PER_YEAR = 2080.0
 
@@ -59,16 +59,13 @@ def fx_snapshot(quotes: DataFrame, codes: list[str]) -> DataFrame:
     """One wide row of quote text per code; empty quotes skipped, USD is '1'.
 
     ``codes`` are the column names to produce (the distinct codes of the
-    quotes, a small bounded list); the pivot is given them so that Spark does
-    not run a discovery job.
+    quotes, a small bounded list). Codes may differ in case only: the row is
+    built in one aggregate, which names each column but never looks one up.
     """
-    usable = quotes.filter(F.col("quote").isNotNull() & (strip_ws("quote") != ""))
-    cols = [c for c in codes if c != "USD"]
-    wide = (usable.groupBy().pivot("code", cols)
-            .agg(F.min_by("quote", "quote_id")))
-    # An empty input still yields one row of NULLs.
-    one = quotes.sparkSession.range(1).select(F.lit("1").alias("USD"))
-    return one.crossJoin(wide).select("USD", *cols) if cols else one
+    filled = F.col("quote").isNotNull() & (strip_ws("quote") != "")
+    columns = [F.min_by("quote", F.when(filled & (F.col("code") == c), F.col("quote_id"))).alias(c)
+               for c in codes if c != "USD"]
+    return quotes.agg(F.lit("1").alias("USD"), *columns)
 
 
 # ---------------------------------------------------------------------------
@@ -242,7 +239,6 @@ def apply_price_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
                  F.max("rule_id").alias("__an_id"))
             .withColumnRenamed("region", "__an_region")
             .withColumnRenamed("plan_type", "__an_plan"))
-    specific, anyp = bounded_broadcast(specific), bounded_broadcast(anyp)
     out = (df.join(specific, (F.col("platform") == F.col("__sp_platform"))
                    & (F.col("region") == F.col("__sp_region"))
                    & (F.col("plan_type") == F.col("__sp_plan")), "left")

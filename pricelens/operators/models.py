@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +22,8 @@ from pricelens.functions.numeric import r3, r4, r5
 SEED = 42
 TEST_SHARE = 0.25
 FEATURES = ["avg_price", "median_price", "std_price", "wage", "avg_hours", "platforms"]
-PAYOFF_FEATURES = ["original_price", "discount_pct", "days_since_release", "hourly_wage_usd",
-                   "region_code", "os_code"]
+PAYOFF_FEATURES = ["original_filled", "discount_pct", "days_since_release", "hourly_wage_usd",
+                   "region_code_n", "os_code_n"]
 
 
 # --- region features, scaling, clustering, projection -------------------------
@@ -127,6 +127,16 @@ def indexer(col: str, out: str) -> StringIndexer:
                          handleInvalid="keep")
 
 
+def as_numbers(*codes: str) -> SQLTransformer:
+    """Category codes as plain numbers (``<code>_n``).
+
+    Trees then split them like any other number, so the number of categories
+    has no limit.
+    """
+    columns = ", ".join(f"`{c}` + 0 AS `{c}_n`" for c in codes)
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
 def exact_median(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.median(col).alias("m"))
 
@@ -167,7 +177,8 @@ def fit_price_model(aff: DataFrame, trees: int = 150):
     rows = price_model_rows(aff)
     pipe = Pipeline(stages=[
         indexer("platform", "platform_code"), indexer("plan_tier", "tier_code"),
-        VectorAssembler(inputCols=["hourly_wage_usd", "platform_code", "tier_code"], outputCol="features"),
+        as_numbers("platform_code", "tier_code"),
+        VectorAssembler(inputCols=["hourly_wage_usd", "platform_code_n", "tier_code_n"], outputCol="features"),
         _forest_regressor(trees, "all", "price")])
     model = pipe.fit(rows.filter(~F.col("is_test")))
     pred = model.transform(rows.filter(F.col("is_test"))).select(
@@ -190,7 +201,8 @@ def fit_discount_model(games: DataFrame, trees: int = 150):
     rows = discount_model_rows(games)
     pipe = Pipeline(stages=[
         indexer("region_name", "region_code"), indexer("os", "os_code"),
-        VectorAssembler(inputCols=["original_filled", "region_code", "os_code"], outputCol="features"),
+        as_numbers("region_code", "os_code"),
+        VectorAssembler(inputCols=["original_filled", "region_code_n", "os_code_n"], outputCol="features"),
         _forest_classifier(trees, "sqrt", "label")])
     model = pipe.fit(rows.filter(~F.col("is_test")))
     def lab(c: Column) -> Column:
@@ -217,8 +229,10 @@ def payoff_model_rows(payoff_view: DataFrame) -> DataFrame:
 
 def _payoff_stages(estimator) -> Pipeline:
     return Pipeline(stages=[
-        indexer("region", "region_code"), indexer("os", "os_code"),
-        VectorAssembler(inputCols=PAYOFF_FEATURES, outputCol="features"), estimator])
+        indexer("region", "region_code"), indexer("os", "os_code"), as_numbers("region_code", "os_code"),
+        # Rows to score may lack a price: they get the median of the training rows.
+        Imputer(inputCols=["original_price"], outputCols=["original_filled"], strategy="median"),
+        VectorAssembler(inputCols=PAYOFF_FEATURES, outputCol="features", handleInvalid="keep"), estimator])
 
 
 def fit_payoff_regressor(rows: DataFrame, target: str, rounds: int = 200):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.numeric import cents_mean, r2, r3, r4
 from pricelens.operators.order import first_by
 from pricelens.session import materialize
-from pricelens.sources.tables import bounded_broadcast
+from pricelens.sources.io import written
 
 CORR_VARS = ["price", "hourly_wage_usd", "hours_to_afford"]
 
@@ -116,21 +116,18 @@ def histogram(df: DataFrame, chart: str, by: str, col: str, bins: int,
     Bin i covers [lo + (i-1)w, lo + iw); the last bin also holds the maximum
     and a zero range puts every value in bin 1.
     """
-    vals = df.select(F.col(by).cast("string").alias("grp"), F.col(col).alias("v")) \
+    # The rows are counted per value in one pass; ranges and bins come from the counts.
+    vals = written(
+        df.select(F.col(by).cast("string").alias("grp"), F.col(col).alias("v"))
         .filter(F.col("v").isNotNull() & F.col("grp").isNotNull())
-    if shared_range:
-        rng = vals.agg(F.min("v").alias("lo_"), F.max("v").alias("hi_"))
-        joined = vals.crossJoin(F.broadcast(rng))  # one row
-    else:
-        rng = vals.groupBy("grp").agg(F.min("v").alias("lo_"), F.max("v").alias("hi_"))
-        # One row per group: broadcast after a size check, so a hot group is
-        # never gathered into one task by a shuffle join.
-        joined = vals.join(bounded_broadcast(rng), "grp")
+        .groupBy("grp", "v").agg(F.count("*").alias("n")), "histogram")
+    edges = [F.min("v").alias("lo_"), F.max("v").alias("hi_")]
+    joined = vals.crossJoin(vals.agg(*edges)) if shared_range else vals.join(vals.groupBy("grp").agg(*edges), "grp")
     width = (F.col("hi_") - F.col("lo_")) / F.lit(float(bins))
     idx = F.when(F.col("hi_") == F.col("lo_"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("v") - F.col("lo_")) / width).cast("int") + 1, F.lit(bins)))
     counted = (joined.withColumn("bin", idx)
-               .groupBy("grp", "bin", "lo_", "hi_").agg(F.count("*").alias("count")))
+               .groupBy("grp", "bin", "lo_", "hi_").agg(F.sum("n").alias("count")))
     w = (F.col("hi_") - F.col("lo_")) / F.lit(float(bins))
     return counted.select(
         F.lit(chart).alias("chart"), "grp", F.col("bin").cast("int").alias("bin"),
@@ -153,7 +150,7 @@ def box_summary(df: DataFrame, chart: str, by: str, col: str) -> DataFrame:
     lo_f = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi_f = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     inside = (F.col("v") >= lo_f) & (F.col("v") <= hi_f)
-    agg = vals.join(bounded_broadcast(q), "grp").groupBy("grp", "q1", "median", "q3").agg(
+    agg = vals.join(written(q, "box_quartiles"), "grp").groupBy("grp", "q1", "median", "q3").agg(
         F.min(F.when(inside, F.col("v"))).alias("whisker_lo"),
         F.max(F.when(inside, F.col("v"))).alias("whisker_hi"),
         F.count_if(~inside).alias("outliers"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import affordability as aff_ops
 from pricelens.operators import cleaning
-from pricelens.sources.tables import bounded_broadcast, read_table
+from pricelens.sources.tables import condensed, read_table
 
 
 class Inputs:
@@ -31,11 +31,13 @@ class Inputs:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return bounded_broadcast(cleaning.clean_fx(self.raw("fx_quotes")))
+        quotes = self.raw("fx_quotes")
+        return condensed(cleaning.clean_fx(quotes), quotes)
 
     @cached_property
     def wages(self) -> DataFrame:
-        return bounded_broadcast(cleaning.clean_wages(self.raw("wage_payloads"), self.code_maps))
+        payloads = self.raw("wage_payloads")
+        return condensed(cleaning.clean_wages(payloads, self.code_maps), payloads)
 
     @cached_property
     def offers(self) -> DataFrame:
@@ -44,7 +46,7 @@ class Inputs:
     @cached_property
     def priced_subs(self) -> DataFrame:
         return cleaning.price_subscriptions(self.offers, self.code_maps, self.rates,
-                                            bounded_broadcast(self.raw("price_rules")))
+                                            self.raw("price_rules"))
 
     @cached_property
     def subs(self) -> DataFrame:

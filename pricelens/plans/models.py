@@ -208,7 +208,7 @@ def score_requests(spark: SparkSession, inp: Inputs, requests: DataFrame,
     for name, out_col in (("work_hours", "work_hours"), ("play_hours", "play_hours"), ("buy_now", "buy")):
         scored = (models[name].transform(scored)
                   .withColumnRenamed("prediction", out_col)
-                  .drop("features", "region_code", "os_code", "rawPrediction", "probability"))
+                  .drop("features", "region_code", "os_code", "region_code_n", "os_code_n", "original_filled", "rawPrediction", "probability"))
     return scored.select(
         "request_id", "listing_id", F.col("hourly_wage_usd").alias("wage_used"), "work_hours",
         (F.col("work_hours") * 60).alias("work_minutes"), "play_hours",

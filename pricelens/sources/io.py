@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pricelens.session import new_work_dir
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", mode: str = "errorifexists") -> str:
@@ -27,6 +29,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result once to the shared work folder and read it back.
+
+    Spark then knows its size in bytes, and so picks the join: a small result is
+    broadcast, a large one is not.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, new_work_dir(df.sparkSession, job)))
+
+
 def append_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Append one run to a history table (bag semantics, no de-duplication)."""
     return write_table(df, path, partition_by, mode="append")

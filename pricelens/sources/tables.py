@@ -97,27 +97,25 @@ def conform_columns(df: DataFrame, aliases: dict[str, list[str]], prefix: str =
     return df.select(*cols)
 
 
-# Largest lookup (in rows) that joins broadcast it; beyond it, joins shuffle.
-# Override with the session setting ``pricelens.broadcast.maxRows``.
-BROADCAST_MAX_ROWS = 200_000
+# Largest source, in bytes of its files, whose condensed form is broadcast.
+BROADCAST_SOURCE_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def condensed(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if the files that it condenses are small.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the answer is "too big"; a large side is returned unmarked and the
-    join falls back to a shuffle (sort-merge) join.
+    For results that are never larger than their ``source``. Spark overrates
+    joined inputs, so it would shuffle a fact table for a few hundred rows. The
+    size comes from the file listing; no job runs.
     """
-    limit = max_rows or int(df.sparkSession.conf.get("pricelens.broadcast.maxRows",
-                                                     str(BROADCAST_MAX_ROWS)))
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(size.toString()) <= BROADCAST_SOURCE_BYTES else df
 
 
 def lookup(code_maps: DataFrame, kind: str) -> DataFrame:
-    """One kind of the ``code_maps`` lookups as ``(key, value)``, marked for
-    broadcast when small. Keys are unique within a kind."""
-    return bounded_broadcast(code_maps.filter(F.col("kind") == F.lit(kind)).select("key", "value"))
+    """One kind of the ``code_maps`` lookups as ``(key, value)``. Keys are unique
+    within a kind. Spark knows the file's size and broadcasts it while small."""
+    return code_maps.filter(F.col("kind") == F.lit(kind)).select("key", "value")
 
 
 def map_column(df: DataFrame, col: str | Column, table: DataFrame, out: str,
