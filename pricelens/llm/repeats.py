@@ -8,8 +8,9 @@ re-sorts by that symbol alone, which keeps the order of the rounds before.
 
 Sorting every suffix of a corpus is not needed. Each string of ``WIDTH`` bytes
 contains an anchor, its ``GRAM`` bytes with the least hash, and equal strings
-contain equal anchors. Only the surroundings of anchors that several documents
-share are sorted, next to those with the same anchor.
+contain equal anchors. It also reaches ``GRAM`` bytes beyond its anchor on one
+side at least. Only the surroundings of anchors that several documents share
+together with such a side are sorted, next to those with the same anchor.
 """
 
 from __future__ import annotations
@@ -47,35 +48,49 @@ def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (width - span)], values[width - span:]) if width > span else values
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position, hash and text number of the anchors of a buffer of texts."""
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes whose high and low bits depend on all bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Position, hash and text number of the anchors of a buffer of texts.
+
+    The last result has two columns: the hash of each anchor with the ``GRAM``
+    bytes before it, and with those after it (0 where the text does not reach).
+    """
     none = np.zeros(0, np.int64)
     if len(data) < WIDTH:
-        return none, none.astype(np.uint64), none
+        return none, none.astype(np.uint64), none, np.zeros((0, 2), np.uint64)
     hashes, factor, span = data.astype(np.uint64), 0x9E3779B97F4A7C15, 1
     while span < GRAM:
         hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
         factor, span = factor * factor & 0xFFFFFFFFFFFFFFFF, span * 2
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
+    double = _mixed(hashes[:-GRAM] * np.uint64(factor) + hashes[GRAM:])
+    hashes = _mixed(hashes)
     least = _slide(hashes, REACH + 1, np.minimum)
     edge = np.zeros(REACH, np.uint64)
     reached = _slide(np.concatenate([edge, least, edge]), REACH + 1, np.maximum)
     at = np.flatnonzero(reached == hashes)
     text = np.searchsorted(offsets, at, "right") - 1
     inside = at + GRAM <= offsets[text + 1]
-    return at[inside], hashes[at[inside]], text[inside]
+    at, text = at[inside], text[inside]
+    sides = np.zeros((len(at), 2), np.uint64)
+    for side, begin in enumerate((at - GRAM, at)):
+        fits = (begin >= offsets[text]) & (begin + 2 * GRAM <= offsets[text + 1])
+        sides[fits, side] = double[begin[fits]]
+    return at, hashes[at], text, sides
 
 
 def shared_anchor_table(docs: DataFrame, text: str) -> np.ndarray:
-    """A bit table of the hashes of anchors that more than one document has."""
+    """A bit table of the anchors, with a side, that more than one document has."""
 
     def slots(batches):
         for batch in batches:
             for part in sliced(batch, text):
-                _, hashes, doc = anchors(*text_buffer(part.column(0)))
-                slot = (hashes >> np.uint64(32)).astype(np.int64)
+                _, _, doc, sides = anchors(*text_buffer(part.column(0)))
+                slot, doc = (sides.ravel() >> np.uint64(32)).astype(np.int64), np.repeat(doc, 2)
                 slot = np.unique(np.column_stack([slot, doc]), axis=0)[:, 0] if len(slot) else slot
                 slot, count = np.unique(slot, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(count > 1)], ["slot", "several"])
@@ -102,9 +117,9 @@ def surroundings(docs: DataFrame, shared, doc_id: str, text: str) -> DataFrame:
         for batch in batches:
             for part in sliced(batch, text, 2 << 20):
                 data, offsets = text_buffer(part.column(1))
-                at, hashes, doc = anchors(data, offsets)
-                slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                some = (shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                at, hashes, doc, sides = anchors(data, offsets)
+                slot = (sides >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+                some = (((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1) * (sides != 0)).any(1)
                 at, hashes, doc = at[some], hashes[some], doc[some]
                 before = np.minimum(at - offsets[doc], REACH)
                 after = np.minimum(offsets[doc + 1] - at, WIDTH)
