@@ -28,13 +28,24 @@ RAW_COLUMNS = {
 }
 
 
+# Column types of the fixed lookup tables, so that reading one starts no job to
+# look for them.
+LOOKUP_SCHEMAS = {
+    "code_maps": "kind string, key string, value string",
+    "price_rules": "rule_id bigint, platform string, region string, plan_type string, price_usd double",
+    "region_catalog": "region_name string, platform string, path string, lang string",
+    "url_templates": "platform string, url_template string, url_rank int",
+}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one raw table, keeping only its declared columns."""
-    df = spark.read.parquet(table_path(base, name))
+    reader = spark.read.schema(LOOKUP_SCHEMAS[name]) if name in LOOKUP_SCHEMAS else spark.read
+    df = reader.parquet(table_path(base, name))
     cols = RAW_COLUMNS.get(name)
     return df.select(*cols) if cols else df
 
@@ -109,7 +120,7 @@ def condensed(df: DataFrame, source: DataFrame) -> DataFrame:
     size comes from the file listing; no job runs.
     """
     size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(df) if int(size.toString()) <= BROADCAST_SOURCE_BYTES else df
+    return F.broadcast(df) if int(str(size)) <= BROADCAST_SOURCE_BYTES else df
 
 
 def lookup(code_maps: DataFrame, kind: str) -> DataFrame:
