@@ -54,15 +54,16 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Position, hash and text number of the anchors of a buffer of texts.
 
-    The last result has two columns: the hash of each anchor with the ``GRAM``
+    The fourth result has two columns: the hash of each anchor with the ``GRAM``
     bytes before it, and with those after it (0 where the text does not reach).
+    The last one has the least hash in the string that starts at each byte.
     """
     none = np.zeros(0, np.int64)
     if len(data) < WIDTH:
-        return none, none.astype(np.uint64), none, np.zeros((0, 2), np.uint64)
+        return none, none.astype(np.uint64), none, np.zeros((0, 2), np.uint64), none.astype(np.uint64)
     hashes, factor, span = data.astype(np.uint64), 0x9E3779B97F4A7C15, 1
     while span < GRAM:
         hashes = hashes[:-span] * np.uint64(factor) + hashes[span:]
@@ -80,7 +81,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for side, begin in enumerate((at - GRAM, at)):
         fits = (begin >= offsets[text]) & (begin + 2 * GRAM <= offsets[text + 1])
         sides[fits, side] = double[begin[fits]]
-    return at, hashes[at], text, sides
+    return at, hashes[at], text, sides, least
+
+
+def own_strings(at: np.ndarray, hashes: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far before its start an anchor's nearest and furthest strings start."""
+    nearest, furthest = np.full(len(at), REACH, np.int64), np.zeros(len(at), np.int64)
+    for back in range(REACH + 1):
+        start = at - back
+        own = (start >= 0) & (start < len(least))
+        own[own] = least[start[own]] == hashes[own]
+        furthest[own] = back
+        np.minimum(nearest, back, out=nearest, where=own)
+    return nearest, furthest
 
 
 def shared_anchor_table(docs: DataFrame, text: str) -> np.ndarray:
@@ -89,7 +102,7 @@ def shared_anchor_table(docs: DataFrame, text: str) -> np.ndarray:
     def slots(batches):
         for batch in batches:
             for part in sliced(batch, text):
-                _, _, doc, sides = anchors(*text_buffer(part.column(0)))
+                _, _, doc, sides, _ = anchors(*text_buffer(part.column(0)))
                 slot, doc = (sides.ravel() >> np.uint64(32)).astype(np.int64), np.repeat(doc, 2)
                 slot = np.unique(np.column_stack([slot, doc]), axis=0)[:, 0] if len(slot) else slot
                 slot, count = np.unique(slot, return_counts=True)
@@ -111,18 +124,19 @@ def surroundings(docs: DataFrame, shared, doc_id: str, text: str) -> DataFrame:
     """``(anchor, doc, at, before, after, bytes)`` around every shared anchor.
 
     ``before`` and ``after`` tell how many of the bytes on either side of the
-    anchor's start belong to the document; the others are zero.
+    anchor's start belong to strings with this anchor; the others are zero.
     """
     def cut(batches):
         for batch in batches:
             for part in sliced(batch, text, 2 << 20):
                 data, offsets = text_buffer(part.column(1))
-                at, hashes, doc, sides = anchors(data, offsets)
+                at, hashes, doc, sides, least = anchors(data, offsets)
                 slot = (sides >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
                 some = (((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1) * (sides != 0)).any(1)
                 at, hashes, doc = at[some], hashes[some], doc[some]
-                before = np.minimum(at - offsets[doc], REACH)
-                after = np.minimum(offsets[doc + 1] - at, WIDTH)
+                nearest, furthest = own_strings(at, hashes, least)
+                before = np.minimum(at - offsets[doc], furthest)
+                after = np.minimum(offsets[doc + 1] - at, WIDTH - nearest)
                 padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(WIDTH, np.uint8)])
                 column = np.arange(CONTEXT)
                 for k in range(0, len(at), 50_000):
@@ -153,7 +167,7 @@ def repeated_starts(rows: np.ndarray, doc: np.ndarray, before: np.ndarray, after
         back = REACH - column
         if back < 0:
             continue
-        window = rows[order, column:column + WIDTH]
+        window = np.ascontiguousarray(rows[order, column:column + WIDTH]).view(np.uint16)
         begins = np.flatnonzero(np.append(True, (window[1:] != window[:-1]).any(1)))
         whole = (before[order] >= back) & (after[order] >= WIDTH - back)
         owner = np.where(whole, doc[order], never)
