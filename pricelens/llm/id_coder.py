@@ -18,45 +18,73 @@ import numpy as np
 
 BLOCK_IDS = 2048
 
-# Ranges of ids, by size, that order 0 tells apart.
-CLASSES = np.array([0, 1 << 8, 1 << 11, 1 << 14, 1 << 16], np.int64)
-EVENTS = 2 + len(CLASSES) - 1  # the order-2 id, the order-1 id, or another id of a class
+# What can come true: the order-2 id, the order-1 id, or another id of a range.
+# Per event, where its range starts and how many bits tell the ids in it apart.
+EVENTS = 8
+RANGE_START = np.array([0, 0, 0, 1 << 8, 1 << 11, 1 << 13, 1 << 14, 1 << 15])
+RANGE_BITS = np.array([0, 0, 8, 11, 13, 13, 14, 15])
+RANGE_EVENT = np.searchsorted(RANGE_START[2:], np.arange(1 << 16), "right") + 1
 
-ORDER1_SLOTS, ORDER2_SLOTS = 1 << 10, 1 << 11
-GAIN, HALVE_EVERY = 24, 256
+# Order 2 knows nothing, disagrees with order 1, or agrees with it.
+SITUATIONS = 3
+
+ORDER1_BITS, ORDER2_BITS = 10, 11
+
+# The events' chances are whole numbers with this sum (in bits). They are
+# brought up to date after every few steps, and older evidence is halved then.
+CHANCE_BITS = 12
+LEARN_EVERY = 32
+
+# An interval has up to 48 bits and is widened by a 16-bit digit below 32.
+WIDEST, NARROWEST = 1 << 48, 1 << 32
 
 
 class MixingModel:
-    """What is expected next in each of ``lanes`` blocks."""
+    """What is expected next in each of ``lanes`` blocks.
+
+    Ids are kept with 1 added, so that 0 means none.
+    """
 
     def __init__(self, lanes: int):
-        self.row = np.arange(lanes)
-        self.order1 = np.zeros(lanes * ORDER1_SLOTS, np.uint16)
-        self.order2 = np.zeros(lanes * ORDER2_SLOTS, np.uint16)
-        self.overall = np.full((lanes, EVENTS), 8, np.int64)
-        self.situated = np.full((lanes * 3, EVENTS), 2, np.int64)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.steps = 0
+        self.lane = np.arange(lanes)
+        self.order1 = np.zeros(lanes << ORDER1_BITS, np.uint16)
+        self.order2 = np.zeros(lanes << ORDER2_BITS, np.uint16)
+        self.counts = np.ones((lanes, SITUATIONS, EVENTS))
+        self.last = self.before = np.zeros(lanes, np.int64)
+        self.came_true = []
+        self._weigh()
+
+    def _weigh(self) -> None:
+        """Give each event of each situation its part of all chances, at least one."""
+        mixed = self.counts + self.counts.sum(1, keepdims=True) / 4
+        ends = np.cumsum(mixed, 2)
+        ends *= ((1 << CHANCE_BITS) - EVENTS) / ends[:, :, -1:]
+        ends = ends.astype(np.int64) + np.arange(1, EVENTS + 1)
+        ends[:, :, -1] = 1 << CHANCE_BITS
+        self.starts = np.zeros_like(ends)
+        self.starts[:, :, 1:] = ends[:, :, :-1]
+        self.sizes = (ends - self.starts).ravel()
+        self.starts = self.starts.ravel()
 
     def expect(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order-2 and order-1 ids (-1: none) and the cumulated weights of the events."""
-        self.at1 = self.row * ORDER1_SLOTS + (self.last * 0x9E37 >> 4) % ORDER1_SLOTS
-        self.at2 = self.row * ORDER2_SLOTS + ((self.last * 0x9E3779B1 ^ self.before * 0x85EBCA6B) >> 9) % ORDER2_SLOTS
-        second = self.order2[self.at2].astype(np.int64) - 1
-        first = self.order1[self.at1].astype(np.int64) - 1
-        self.situation = self.row * 3 + np.where(second < 0, 0, 1 + (second == first))
-        return second, first, np.cumsum(self.overall + self.situated[self.situation], 1)
-
-    def learn(self, event: np.ndarray, ids: np.ndarray) -> None:
-        self.overall[self.row, event] += GAIN
-        self.situated[self.situation, event] += GAIN
-        self.order1[self.at1] = self.order2[self.at2] = ids + 1
-        self.before, self.last = self.last, ids
-        self.steps += 1
-        if self.steps % HALVE_EVERY == 0:
-            self.overall = (self.overall + 1) >> 1
-            self.situated = (self.situated + 1) >> 1
+        """The order-2 and order-1 ids, and where the present situation's chances start."""
+        self.at1 = (self.lane << ORDER1_BITS) + ((self.last >> 16) & ((1 << ORDER1_BITS) - 1))
+        self.at2 = (self.lane << ORDER2_BITS) + (((self.last ^ (self.before >> 3)) >> 14) & ((1 << ORDER2_BITS) - 1))
+        second, first = self.order2.take(self.at2), self.order1.take(self.at1)
+        situation = (second > 0).astype(np.int64) + ((second == first) & (second > 0))
+        return second, first, (self.lane * SITUATIONS + situation) * EVENTS
+
+    def learn(self, chance: np.ndarray, following: np.ndarray) -> None:
+        """Take in the event that came true (its place among the chances) and the id."""
+        self.order1[self.at1] = self.order2[self.at2] = following
+        self.before, self.last = self.last, following * 0x9E3779B1
+        self.came_true.append(chance)
+        if len(self.came_true) == LEARN_EVERY:
+            seen = np.bincount(np.concatenate(self.came_true), minlength=self.counts.size)
+            self.counts = self.counts / 2 + seen.reshape(self.counts.shape)
+            self.counts += 1 / 16
+            self.came_true = []
+            self._weigh()
 
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,82 +94,74 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = np.zeros(lanes * BLOCK_IDS, np.int64)
     padded[:len(ids)] = ids
     columns = np.ascontiguousarray(padded.reshape(lanes, BLOCK_IDS).T)
-    model, row = MixingModel(lanes), np.arange(lanes)
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << 32, np.int64)
-    digits, used = np.zeros((lanes, 2 * BLOCK_IDS + 4), np.uint32), np.zeros(lanes, np.int64)
-
-    def put(some, start, size, total):
-        """Narrow the interval of the lanes ``some``; digits that are settled (but for a carry) go out."""
-        unit = width[some] // total
-        now, left = low[some] + unit * start, unit * size
-        small = np.flatnonzero(left < 1 << 16)
-        out = some[small]
-        digits[out, used[out]] = now[small] >> 16
-        used[out] += 1
-        now[small] = (now[small] & 0xFFFF) << 16
-        left[small] <<= 16
-        low[some], width[some] = now, left
-
+    model = MixingModel(lanes)
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, WIDEST)
+    room = 2 * BLOCK_IDS + 4
+    digits, used = np.zeros(lanes * room, np.uint32), np.arange(lanes) * room
     for current in columns:
-        second, first, weight = model.expect()
-        group = np.searchsorted(CLASSES, current, "right") - 1
-        event = np.where(current == second, 0, np.where(current == first, 1, group + 2))
-        end = weight[row, event]
-        start = np.where(event > 0, weight[row, event - 1], 0)
-        put(row, start, end - start, weight[:, -1])
-        other = np.flatnonzero(event > 1)
-        if len(other):
-            floor = CLASSES[group[other]]
-            put(other, current[other] - floor, 1, CLASSES[group[other] + 1] - floor)
-        model.learn(event, current)
-    for shift in (16, 0):
-        digits[row, used] = (low >> shift) & (0xFFFF if shift == 0 else 0x1FFFF)
+        second, first, situation = model.expect()
+        following = current + 1
+        event = np.where(following == second, 0, np.where(following == first, 1, RANGE_EVENT.take(current)))
+        chance = situation + event
+        unit = width >> CHANCE_BITS
+        width = (unit * model.sizes.take(chance)) >> RANGE_BITS.take(event)
+        low += unit * model.starts.take(chance) + width * np.where(event > 1, current - RANGE_START.take(event), 0)
+        narrow = np.flatnonzero(width < NARROWEST)
+        while len(narrow):  # digits that are settled, but for a carry, go out
+            digits[used[narrow]] = low[narrow] >> 32
+            used[narrow] += 1
+            low[narrow] = (low[narrow] & 0xFFFFFFFF) << 16
+            width[narrow] <<= 16
+            narrow = narrow[width[narrow] < NARROWEST]
+        model.learn(chance, following)
+    for shift, mask in ((32, 0x1FFFF), (16, 0xFFFF), (0, 0xFFFF)):
+        digits[used] = (low >> shift) & mask
         used += 1
+    digits, used = digits.reshape(lanes, room), used - np.arange(lanes) * room
     for k in range(int(used.max(initial=0)) - 1, 0, -1):  # carries
         digits[:, k - 1] += digits[:, k] >> 16
-    filled = np.arange(digits.shape[1]) < used[:, None]
+    filled = np.arange(room) < used[:, None]
     sums = [zlib.crc32(ids[k:k + BLOCK_IDS].astype("<u4")) for k in range(0, len(ids), BLOCK_IDS)]
     return (digits & 0xFFFF).astype("<u2")[filled], used, np.array(sums, np.uint32)
 
 
+def _quotient(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whole part of ``a / b``: exact here, since quotients are below 2 ** 17, and
+    faster than a division of whole numbers."""
+    return (a / b).astype(np.int64)
+
+
 def decode_ids(digits: np.ndarray, used: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` ids behind ``encode_ids``' results; damaged blocks raise ``ValueError``."""
     lanes = len(used)
     at = np.cumsum(used) - used
     digits = np.append(digits.astype(np.int64), np.zeros(4, np.int64))
-    model, row = MixingModel(lanes), np.arange(lanes)
-    code, width = (digits[at] << 16) | digits[at + 1] if lanes else np.zeros(0, np.int64), np.full(lanes, 1 << 32, np.int64)
-    at = at + 2
-    columns = np.zeros((BLOCK_IDS, lanes), np.int64)
-
-    def drop(some, unit, start, size):
-        now, left = code[some] - unit * start, unit * size
-        small = np.flatnonzero(left < 1 << 16)
-        out = some[small]
-        now[small] = (now[small] << 16) | digits[np.minimum(at[out], len(digits) - 1)]
-        at[out] += 1
-        left[small] <<= 16
-        code[some], width[some] = now, left
-
+    model = MixingModel(lanes)
+    code, width = (digits[at] << 32) | (digits[at + 1] << 16) | digits[at + 2], np.full(lanes, WIDEST)
+    at = at + 3
+    columns = np.zeros((BLOCK_IDS, lanes), np.uint16)
     for k in range(BLOCK_IDS):
-        second, first, weight = model.expect()
-        unit = width // weight[:, -1]
-        place = np.minimum(code // unit, weight[:, -1] - 1)
-        event = (weight <= place[:, None]).sum(1)
-        end = weight[row, event]
-        start = np.where(event > 0, weight[row, event - 1], 0)
-        drop(row, unit, start, end - start)
-        current = np.where(event == 0, second, first)
-        other = np.flatnonzero(event > 1)
-        if len(other):
-            floor, ceiling = CLASSES[event[other] - 2], CLASSES[event[other] - 1]
-            unit = width[other] // (ceiling - floor)
-            inside = np.minimum(code[other] // unit, ceiling - floor - 1)
-            drop(other, unit, inside, 1)
-            current[other] = floor + inside
-        current = current & 0xFFFF
-        columns[k] = current
-        model.learn(event, current)
+        second, first, situation = model.expect()
+        unit = width >> CHANCE_BITS
+        place = _quotient(code, unit)
+        chance = situation
+        for half in (4, 2, 1):
+            chance = chance + half * (model.starts.take(chance + half) <= place)
+        event = chance - situation
+        bits = RANGE_BITS.take(event)
+        width = (unit * model.sizes.take(chance)) >> bits
+        code -= unit * model.starts.take(chance)
+        inside = np.minimum(_quotient(code, width), (1 << bits) - 1)
+        code -= width * inside
+        narrow = np.flatnonzero(width < NARROWEST)
+        while len(narrow):
+            code[narrow] = (code[narrow] << 16) | digits.take(at[narrow], mode="clip")
+            at[narrow] += 1
+            width[narrow] <<= 16
+            narrow = narrow[width[narrow] < NARROWEST]
+        following = np.where(event == 0, second, np.where(event == 1, first, RANGE_START.take(event) + inside + 1)) & 0xFFFF
+        columns[k] = following - 1
+        model.learn(chance, following)
     ids = columns.T.reshape(-1)[:count].astype(np.uint32)
     for k, expected in enumerate(sums):
         if zlib.crc32(ids[k * BLOCK_IDS:(k + 1) * BLOCK_IDS].astype("<u4")) != expected:
