@@ -235,7 +235,7 @@ def _search_block(shared, width: int, last: bool):
     def search(batches):
         index = _index(shared.value, width)
         for batch in batches:
-            for part in sliced(batch, "_text"):
+            for part in sliced(batch, "_text", 2 << 20):
                 words, offsets = words_of(part.column(0))
                 hit, pairs = index.search(words, offsets)
                 bits, found = part.column(1).to_pylist(), [set(x or ()) for x in part.column(2).to_pylist()]
