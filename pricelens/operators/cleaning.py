@@ -68,6 +68,25 @@ def fx_snapshot(quotes: DataFrame, codes: list[str]) -> DataFrame:
     return quotes.agg(F.lit("1").alias("USD"), *columns)
 
 
+def rates_with_fallback(snapshot: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Rates of a wide snapshot (one column of quote text per code), and built-in
+    rates for the codes that it leaves without one.
+
+    Codes are compared exactly, so columns may differ in case only. A quote that
+    is not a plain decimal, or is 0 after rounding to cents, gives no rate.
+    """
+    codes = snapshot.columns
+    wide = snapshot.toDF(*[f"quote_{k}" for k in range(len(codes))])
+    quotes = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("quote_id"), F.lit(code).alias("code"), F.col(f"quote_{k}").alias("quote"))
+        for k, code in enumerate(codes)])))
+    quoted = usable_quotes(quotes).select("currency_code", "exchange_rate", F.lit("quote").alias("source"))
+    built_in = (fallback.select("currency_code", r2("units_per_usd").alias("exchange_rate"),
+                                F.lit("fallback").alias("source"))
+                .filter(F.col("exchange_rate").isNotNull()))
+    return quoted.unionByName(built_in.join(quoted, "currency_code", "left_anti"))
+
+
 # ---------------------------------------------------------------------------
 # Wage indicator payloads
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pricelens.operators import cleaning
 from pricelens.operators import affordability as aff_ops
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
-from pricelens.sources.io import write_table
+from pricelens.sources.io import write_table, written
 from pricelens.sources.tables import lookup, map_column
 
 
@@ -120,6 +120,12 @@ def fx_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fx_snapshot(quotes, codes)
 
 
+def fx_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of the wide snapshot with built-in rates for the gaps, written and read back."""
+    rates = cleaning.rates_with_fallback(fx_snapshot(spark, data_dir), Inputs(spark, data_dir).raw("fallback_rates"))
+    return written(rates, "fx_with_fallback")
+
+
 def clean_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wages per code, written with the rejected codes, and read back."""
     inp = Inputs(spark, data_dir)

@@ -8,9 +8,11 @@ import math
 
 import duckdb
 
-PLAN_MODULES = ["reports", "cleaning", "explore", "stats", "keywords", "models", "extract"]
+PLAN_MODULES = ["reports", "cleaning", "explore", "stats", "keywords", "models", "extract",
+                "views", "trends", "pipelines"]
 TABLES = ["plan_offers", "store_listings", "fetched_pages", "what_if_requests", "region_catalog",
-          "url_templates", "wage_payloads", "fx_quotes", "code_maps", "price_rules"]
+          "url_templates", "wage_payloads", "fx_quotes", "code_maps", "price_rules", "dashboard_views",
+          "fallback_rates"]
 
 
 def query_function(name: str):
