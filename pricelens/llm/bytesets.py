@@ -51,7 +51,10 @@ def sliced(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
     """Split a batch into runs of rows whose texts hold about ``max_bytes``.
 
     Bounds the memory of per-byte work; a single longer text is its own run.
+    Memory of earlier batches goes back to the system, since Python workers live
+    on from stage to stage.
     """
+    pa.default_memory_pool().release_unused()
     index = batch.schema.get_field_index(column)
     _, offsets = text_buffer(batch.column(index))
     first = 0

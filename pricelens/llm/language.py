@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.bytesets import sliced
 from pricelens.sources.tables import read_table
 
 BUCKETS = 1 << 15
@@ -85,8 +86,8 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches):
         seen, rows = np.zeros(BUCKETS + 1, np.int64), 0
-        for batch in batches:
-            for text in batch.column(0):
+        for part in (part for batch in batches for part in sliced(batch, batch.schema.names[0])):
+            for text in part.column(0):
                 seen[character_grams(text.as_py())[0]] += 1
                 rows += 1
         seen[BUCKETS] = rows
@@ -185,11 +186,11 @@ def detect_language(docs: DataFrame, model: LanguageModel, keep: list[str], text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch.column(0)]
+        for part in (part for batch in batches for part in sliced(batch, "_text")):
+            found = [shared.value.predict(t.as_py()) for t in part.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
-                 *batch.columns[1:]], ["_lang", "_score", *batch.schema.names[1:]])
+                 *part.columns[1:]], ["_lang", "_score", *part.schema.names[1:]])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return docs.select(F.col(text).alias("_text"), *keep).mapInArrow(predict, f"_lang string, _score double, {fields}")
