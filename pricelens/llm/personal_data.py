@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.storage import stored
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import condensed, read_table
 
 # Patterns of the kinds, in the order in which kinds are listed. They start only
 # where a longest match can start and never go back, so that long runs of
@@ -62,12 +62,13 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str, kind: int, valid=lambda value: F.lit(True)) -> Column:
+def matches(text: Column, pattern: str | Column, kind: int, valid=lambda value: F.lit(True)) -> Column:
     """Positions and values of a pattern's matches: code points, end exclusive.
 
     The pieces between the matches give the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
     empty = F.lit(None).cast(SPAN)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -80,7 +81,7 @@ def matches(text: Column, pattern: str, kind: int, valid=lambda value: F.lit(Tru
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
     walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add)["spans"]
-    return F.coalesce(F.when(text.rlike(pattern), F.filter(walked, lambda s: valid(s["value"]))).otherwise(empty),
+    return F.coalesce(F.when(F.rlike(text, pattern), F.filter(walked, lambda s: valid(s["value"]))).otherwise(empty),
                       F.array().cast(SPAN))
 
 
@@ -91,9 +92,19 @@ def base_spans(text: Column) -> Column:
                         .otherwise(x["kind"] - y["kind"]))
 
 
+def words_of(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(written_words(text), F.lower))
+
+
+def written_words(text: Column) -> Column:
+    """The different words of a text as they are written there."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+
+
 def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE,
                     least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """``(doc_key, start, end)`` of words that reveal a protected value nearby.
+    """The words, as ``term``, that reveal a protected value.
 
     ``found`` has ``doc_key``, ``spans`` and the context texts ``before`` and
     ``after`` of each span; ``texts`` has the whole corpus as ``text``. With
@@ -104,15 +115,7 @@ def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISC
     """
     near = found.select("doc_key", F.explode(F.arrays_zip("spans", "before", "after")).alias("x")).select(
         "doc_key", F.lower("x.spans.value").alias("value"), F.xxhash64("x.before", "x.after").alias("context"),
-        F.explode(F.concat(
-            F.transform(matches(F.col("x.before"), WORD, 0), lambda s: F.struct(
-                F.lower(s["value"]).alias("term"),
-                (s["start"] + F.col("x.spans.start") - F.length("x.before")).alias("start"),
-                (s["end"] + F.col("x.spans.start") - F.length("x.before")).alias("end"))),
-            F.transform(matches(F.col("x.after"), WORD, 0), lambda s: F.struct(
-                F.lower(s["value"]).alias("term"), (s["start"] + F.col("x.spans.end")).alias("start"),
-                (s["end"] + F.col("x.spans.end")).alias("end"))))).alias("t")).select(
-        "doc_key", "value", "context", "t.*")
+        F.explode(F.array_union(words_of(F.col("x.before")), words_of(F.col("x.after")))).alias("term"))
     near = stored(near)
     total = texts.count()
     joint = near.groupBy("value", "term").agg(
@@ -128,38 +131,51 @@ def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISC
     # A word is in no fewer documents than it is near any value in. What cannot
     # reach the threshold with that number is out before the corpus is counted.
     able = stored(carried(joint.filter(F.col("contexts") >= least_contexts).join(holders, "value").join(beside, "term")))
-    words = texts.select(F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    words = texts.select(F.explode(words_of(F.col("text"))).alias("term"))
     spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    revealing = stored(carried(able.join(spread, "term")).select("value", "term"))
-    return near.join(revealing, ["value", "term"]).select("doc_key", "start", "end").distinct()
+    return stored(carried(able.join(spread, "term")).select("term").distinct())
+
+
+def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(doc_key, _terms)``: every place of the words ``terms`` in ``texts``.
+
+    Only documents that hold one of the words are listed, each key once.
+    """
+    held = texts.select("doc_key", F.explode(written_words(F.col("text"))).alias("word")).withColumn(
+        "term", F.lower("word")).join(condensed(terms, terms), "term").groupBy("doc_key").agg(F.collect_set("word").alias("words"))
+    held = stored(held).withColumnRenamed("doc_key", "_holder")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    spans = texts.join(condensed(held, held), F.col("doc_key").eqNullSafe(F.col("_holder"))).select(
+        "doc_key", F.transform(matches(F.col("text"), pattern, len(KINDS)), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
+            F.lit(None).cast("string").alias("value"))).alias("_terms"))
+    return stored(spans.groupBy("doc_key").agg(F.first("_terms").alias("_terms")))
 
 
 def find_personal_data(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row with ``_base`` and ``_all``.
 
-    ``_base`` holds the values found by form, ``_all`` also the words that
-    reveal them (kind 4). A null text is empty. Rows with a repeated id are told
-    apart by their texts.
+    ``_base`` holds the values found by form, ``_all`` also every occurrence of
+    the words that reveal one (kind 4), except inside a value. A null text is
+    empty. Rows with a repeated id are told apart by their texts.
     """
-    whole = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     body = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")).alias("_key"),
-                        base_spans(body).alias("_base"), body.alias("_text"), *keep)
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    whole = docs.select(key.alias("doc_key"), body.alias("text"))
+    found = docs.select(key.alias("_key"), base_spans(body).alias("_base"), body.alias("_text"), *keep)
     found = stored(found.select(
         "_key", "_base",
         F.transform("_base", lambda s: F.substring(F.col("_text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                                                    F.least(s["start"], F.lit(CONTEXT_CHARS)))).alias("_before"),
         F.transform("_base", lambda s: F.substring(F.col("_text"), s["end"] + 1, F.lit(CONTEXT_CHARS))).alias("_after"), *keep))
-    # Words are looked for near values only, so most rows are done and stay where they are.
     some = found.filter(F.size("_base") > 0)
     terms = revealing_terms(some.select(F.col("_key").alias("doc_key"), F.col("_base").alias("spans"),
                                         F.col("_before").alias("before"), F.col("_after").alias("after")), whole)
-    added = stored(terms.groupBy("doc_key").agg(F.collect_list(F.struct(
-        "start", "end", F.lit(len(KINDS)).alias("kind"), F.lit(None).cast("string").alias("value"))).alias("_terms")))
-    joined = some.join(added, F.col("_key").eqNullSafe(F.col("doc_key")), "left").select(
-        "_base", F.array_sort(F.concat("_base", F.coalesce("_terms", F.array().cast(SPAN)))).alias("_all"), *keep)
-    return found.filter(F.size("_base") == 0).select("_base", F.col("_base").alias("_all"), *keep).union(joined)
+    outside = F.filter(F.coalesce("_terms", F.array().cast(SPAN)), lambda t: ~F.exists(
+        "_base", lambda b: (b["start"] <= t["start"]) & (t["end"] <= b["end"])))
+    places = term_spans(whole, terms)
+    return found.join(condensed(places, places), F.col("_key").eqNullSafe(F.col("doc_key")), "left").select(
+        "_base", F.array_sort(F.concat("_base", outside)).alias("_all"), *keep)
 
 
 def listed(spans: str) -> Column:

@@ -130,6 +130,17 @@ def test_words_that_reveal_a_value_are_replaced(spark):
     assert texts[9] == rows[9][1] and all(r["n_chars"] == len(r["text"]) for r in clean if r["doc_id"] < 5)
 
 
+def test_revealing_words_are_replaced_wherever_they_stand(spark):
+    # Names and addresses made up for the test.
+    rows = [(k, f"day {k * 7} Zanzarella wrote from zan@mail.example.com with word{chr(97 + k)} today" + " and so on" * 9
+             + ", ZANZARELLA said") for k in range(5)]
+    rows += [(5, "today Zanzarella wrote, not Zanzarellas")] + [(k, "today the day wrote and said with from") for k in range(6, 61)]
+    clean = personal_data.sanitised(spark.createDataFrame(rows + [rows[5]], "doc_id long, text string")).collect()
+    texts = {r["doc_id"]: r["text"] for r in clean}
+    assert len(clean) == len(rows) + 1 and texts[5] == "today [TERM] wrote, not Zanzarellas" and texts[9] == rows[9][1]
+    assert all(texts[k].count("[TERM]") == 2 and texts[k].endswith(", [TERM] said") for k in range(5))
+
+
 def test_languages(spark):
     words = {"en": "the house with water and thing", "de": "das Haus mit Wasser und Ding schön", "fr": "la maison avec de l'eau où été"}
     rng = np.random.default_rng(1)
