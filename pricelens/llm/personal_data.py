@@ -35,7 +35,7 @@ PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[P
 CONTEXT_CHARS = 60
 
 # A word is marked when it carries this share of a value's information, seen in
-# this many different contexts.
+# this many different contexts (see ``revealing_terms`` for rarer values).
 DISCLOSURE = 0.8
 LEAST_CONTEXTS = 3
 
@@ -102,25 +102,57 @@ def written_words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
 
 
+def owners(kind: Column, value: Column) -> Column:
+    """What a value stands for: itself, and what it shares with others of one owner.
+
+    Most values are seen once or twice. What surrounds them says more when it is
+    pooled over a mail name, a mail domain, a network or a block of phone numbers.
+    """
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    name = F.regexp_replace(F.substring_index(value, "@", 1), r"\+.*|[^a-z]", "")
+    return F.when(kind == KINDS.index("email"), F.array(
+        value, F.when(name != "", F.concat(name, F.lit("@"))), F.concat(F.lit("@"), F.substring_index(value, "@", -1)))).when(
+        kind == KINDS.index("ip"), F.array(value, F.concat(F.substring_index(value, ".", 3), F.lit(".")))).when(
+        kind == KINDS.index("phone"), F.array(F.concat(F.lit("+"), digits), F.concat(
+            F.lit("+"), F.substring(digits, F.lit(1), F.length(digits) - 2), F.lit("..")))).otherwise(F.array(digits))
+
+
 def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISCLOSURE,
                     least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """The words, as ``term``, that reveal a protected value.
+    """The words, as ``term``, that reveal a protected value or its owner.
 
     ``found`` has ``doc_key``, ``spans`` and the context texts ``before`` and
     ``after`` of each span; ``texts`` has the whole corpus as ``text``. With
     p(v), p(t) and p(v, t) the shares of documents that hold a value, a word,
     and the word near the value, the word carries
-    ``log(p(v, t) / (p(v) p(t)))`` of the value's ``-log p(v)``. Copies of one
-    passage are a single context, so they are no evidence by themselves.
+    ``log(p(v, t) / (p(v) p(t)))`` of the value's ``-log p(v)``. The same holds
+    for what values have in common (see ``owners``).
+
+    A rare word stands near some value by chance, so it must do so in several
+    contexts. Copies of one passage are a single context. For what is seen in
+    two contexts only, both suffice if they differ before and after the value.
+    The words of a mail name are part of the value and need no further context.
     """
+    email = F.col("x.spans.kind") == KINDS.index("email")
+    name = F.when(email, words_of(F.substring_index("x.spans.value", "@", 1))).otherwise(F.array().cast("array<string>"))
+    around = F.array_union(words_of(F.col("x.before")), words_of(F.col("x.after")))
+
+    def side(text: str) -> Column:
+        # Where a text begins or ends, nothing shows that two of them are copies.
+        return F.when(F.col(text) == "", F.xxhash64("doc_key")).otherwise(F.xxhash64(text))
+
     near = found.select("doc_key", F.explode(F.arrays_zip("spans", "before", "after")).alias("x")).select(
-        "doc_key", F.lower("x.spans.value").alias("value"), F.xxhash64("x.before", "x.after").alias("context"),
-        F.explode(F.array_union(words_of(F.col("x.before")), words_of(F.col("x.after")))).alias("term"))
-    near = stored(near)
+        "doc_key", F.explode(F.array_compact(owners(F.col("x.spans.kind"), F.lower("x.spans.value")))).alias("value"),
+        F.xxhash64("x.before", "x.after").alias("context"), side("x.before").alias("left"), side("x.after").alias("right"),
+        name.alias("name"), F.array_union(name, around).alias("terms"))
+    near = near.select("*", F.explode("terms").alias("term")).withColumn("inside", F.array_contains("name", F.col("term")))
+    near = stored(near.drop("name", "terms"))
     total = texts.count()
     joint = near.groupBy("value", "term").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("doc_key").alias("together"))
-    holders = near.groupBy("value").agg(F.countDistinct("doc_key").alias("holding"))
+        F.countDistinct("context").alias("contexts"), F.countDistinct("doc_key").alias("together"),
+        F.max("inside").alias("inside"),
+        ((F.min("left") != F.max("left")) & (F.min("right") != F.max("right"))).alias("apart"))
+    holders = near.groupBy("value").agg(F.countDistinct("doc_key").alias("holding"), F.countDistinct("context").alias("seen"))
     beside = near.groupBy("term").agg(F.countDistinct("doc_key").alias("documents"))
 
     def carried(pairs: DataFrame) -> DataFrame:
@@ -130,7 +162,8 @@ def revealing_terms(found: DataFrame, texts: DataFrame, disclosure: float = DISC
 
     # A word is in no fewer documents than it is near any value in. What cannot
     # reach the threshold with that number is out before the corpus is counted.
-    able = stored(carried(joint.filter(F.col("contexts") >= least_contexts).join(holders, "value").join(beside, "term")))
+    evident = F.col("inside") | (F.col("contexts") >= least_contexts) | (F.col("apart") & (F.col("seen") == 2))
+    able = stored(carried(joint.join(holders, "value").filter(evident).join(beside, "term")))
     words = texts.select(F.explode(words_of(F.col("text"))).alias("term"))
     spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     return stored(carried(able.join(spread, "term")).select("term").distinct())

@@ -141,6 +141,18 @@ def test_revealing_words_are_replaced_wherever_they_stand(spark):
     assert all(texts[k].count("[TERM]") == 2 and texts[k].endswith(", [TERM] said") for k in range(5))
 
 
+def test_words_that_reveal_rare_values(spark):
+    # Names, addresses and numbers made up for the test.
+    rows = ["ask red Quorvex staff: ada.1@quorvex.example.com", "bob-2@quorvex.example.com of Quorvex is in", "Quorvex hired cyd3@quorvex.example.com",
+            "please write to zanzarella.7@mail.example.com", "we met Zanzarella", "call Ombrecht on +1 (555) 010-9998 now",
+            "reach +1 555 010 9998 for Ombrecht", "a copy by Pellworm at 10.1.2.3 here", "a copy by Pellworm at 10.1.2.3 there"]
+    rows += ["ask the red staff to write and call now, or reach us for a copy by mail; please, we met here"] * 60
+    clean = personal_data.sanitised(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    texts = {r["doc_id"]: r["text"] for r in clean}
+    assert [texts[k] for k in (2, 4, 5, 6)] == ["[TERM] hired [EMAIL]", "we met [TERM]", "call [TERM] on [PHONE] now", "reach [PHONE] for [TERM]"]
+    assert "Pellworm" in texts[7] and texts[20] == rows[20]  # copies of one passage are no evidence
+
+
 def test_languages(spark):
     words = {"en": "the house with water and thing", "de": "das Haus mit Wasser und Ding schön", "fr": "la maison avec de l'eau où été"}
     rng = np.random.default_rng(1)
