@@ -89,7 +89,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, reranked: float
     distinct = list(dict.fromkeys(tuple(r["vector"]) for r in sample))[:PIVOTS]
     pivots = np.array(distinct, float)
     kind = index.schema["id"].dataType.simpleString()
-    blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
+    blocks = math.ceil(asked.count() / QUERY_BLOCK)
+    if not blocks:
+        return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
     found = None
     for block in range(blocks):
         rows = asked.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").collect()

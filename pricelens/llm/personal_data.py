@@ -243,8 +243,10 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document, counted by kind and listed by position."""
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(read_table(spark, data_dir, "documents"), ["doc_id"])
-    counts = [F.size(F.filter("_base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    counts = [count(kind) for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("_base"), 256).alias("base_sha256"),
                         listed("_all").alias("spans"))
