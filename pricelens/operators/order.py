@@ -113,3 +113,25 @@ def rank_within_groups(df: DataFrame, group: list[str], value: str, tie: str,
     return (local.join(offsets, [*group, "__bucket"])
             .withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("long"))
             .drop("__bucket", "__local", "__offset"))
+
+
+def running_totals(df: DataFrame, group: list[str], order: list[str], totals: dict[str, Column]) -> DataFrame:
+    """Add, under each name of ``totals``, the sum of its column over the earlier rows of the group.
+
+    (``group``, ``order``) must be unique and non-NULL. Rows are sorted in ranges
+    and summed inside each one; the sums of earlier ranges are added from a table
+    with one row per group and range. So a group that holds most rows is spread
+    over many tasks.
+    """
+    keys = [*group, *order]
+    placed = materialize(df.withColumns({f"__sum_{name}": value for name, value in totals.items()})
+                         .repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("__place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("__range", F.shiftright("__place", 33))
+    earlier = Window.partitionBy(*group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*group, "__range").orderBy("__place").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(*group, "__range").agg(*[F.sum(f"__sum_{name}").alias(f"__sum_{name}") for name in totals]).select(
+        *group, "__range", *[F.coalesce(F.sum(f"__sum_{name}").over(earlier), F.lit(0)).alias(name) for name in totals])
+    local = placed.withColumns({f"__sum_{name}": F.coalesce(F.sum(f"__sum_{name}").over(inside), F.lit(0)) for name in totals})
+    return local.join(ranges, [*group, "__range"]).select(
+        *df.columns, *[(F.col(name) + F.col(f"__sum_{name}")).alias(name) for name in totals])

@@ -147,15 +147,17 @@ def map_column(df: DataFrame, col: str | Column, table: DataFrame, out: str,
     return joined.drop(f"{tag}_key", f"{tag}_val")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
+def spread_for_parsing(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread rows over all cores before a costly per-row Python parse.
 
+    ``scan`` is the table that ``df`` was filtered from, if it was.
+
     Large inputs arrive in many file splits and are returned unchanged, with
     no shuffle. An input that arrives in fewer splits than there are cores
     (for example one file holding a single large row group) is spread
     round-robin first, so that the parse does not run in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (scan or df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
