@@ -1,13 +1,15 @@
 -- uses: aff, games, payoff
 WITH pt AS (
-    SELECT region, round_even((round_even((work_hours_to_afford) * 1000, 0) / 1000) * 100, 0) / 100 AS work_hours_to_afford
-    FROM payoff WHERE current_price > 0
+    SELECT coalesce(n.value, p.region) AS region_name, round_even((round_even((work_hours_to_afford) * 1000, 0) / 1000) * 100, 0) / 100 AS work_hours_to_afford
+    FROM payoff AS p
+    LEFT JOIN (SELECT DISTINCT key, value FROM code_maps WHERE kind = 'store_region_name') AS n ON n.key = p.region
+    WHERE current_price > 0
 ), vals AS (
     SELECT 'price' AS chart, platform AS grp, price AS v, 40 AS bins, false AS shared FROM aff
     UNION ALL
     SELECT 'discount', region_name, discount, 20, false FROM games
     UNION ALL
-    SELECT 'work_hours', region, work_hours_to_afford, 40, true FROM pt
+    SELECT 'work_hours', region_name, work_hours_to_afford, 40, true FROM pt
 ), kept AS (
     SELECT * FROM vals WHERE v IS NOT NULL AND grp IS NOT NULL
 ), ranges AS (

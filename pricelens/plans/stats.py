@@ -10,6 +10,7 @@ from pricelens.operators.affordability import discounted_only, payoff_table
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
 from pricelens.sources.io import write_metrics, write_table
+from pricelens.sources.tables import lookup, map_column
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +52,12 @@ def quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price by platform (40 bins), discount by region name (20), work hours
-    by store region (40 bins over one shared range)."""
+    by region name (40 bins over one shared range)."""
     inp = Inputs(spark, data_dir)
     price = stats.histogram(inp.aff, "price", "platform", "price", 40)
     discount = stats.histogram(inp.games, "discount", "region_name", "discount", 20)
-    hours = stats.histogram(payoff_table(inp.payoff), "work_hours", "region",
-                            "work_hours_to_afford", 40, shared_range=True)
+    named = map_column(payoff_table(inp.payoff), "region", lookup(inp.code_maps, "store_region_name"), "region_name")
+    hours = stats.histogram(named, "work_hours", "region_name", "work_hours_to_afford", 40, shared_range=True)
     return price.unionByName(discount).unionByName(hours)
 
 
