@@ -35,6 +35,11 @@ CONTEXT = WIDTH + REACH
 # up, more anchors are looked at in vain, and the result stays the same.
 TABLE_BITS = 28
 
+# Bits of a hash by which anchors are counted, and those that name the range of
+# hashes that is counted together.
+SLOT_BITS = 36
+RANGE_BITS = 10
+
 # Surroundings that are sorted together.
 SORTED_ROWS = 200_000
 
@@ -97,26 +102,54 @@ def own_strings(at: np.ndarray, hashes: np.ndarray, least: np.ndarray) -> tuple[
 
 
 def shared_anchor_table(docs: DataFrame, text: str) -> np.ndarray:
-    """A bit table of the anchors, with a side, that more than one document has."""
+    """A bit table of the anchors, with a side, that more than one document has.
+
+    Hashes travel as the sorted gaps between them, which takes about two bytes
+    for each.
+    """
+    low_bits = SLOT_BITS - RANGE_BITS
 
     def slots(batches):
+        for part in (part for batch in batches for part in sliced(batch, text)):
+            _, _, doc, sides, _ = anchors(*text_buffer(part.column(0)))
+            sides, doc = sides.ravel(), np.repeat(doc, 2)
+            slot = (sides >> np.uint64(64 - SLOT_BITS)).astype(np.int64)[sides != 0]
+            # Once for each document, and no more than twice: that is shared.
+            slot = np.unique(slot << 27 | doc[sides != 0]) >> 27
+            slot = slot[np.append(np.ones(min(2, len(slot)), bool), slot[2:] != slot[:-2])]
+            number = slot >> low_bits
+            begins = np.flatnonzero(np.diff(number, prepend=-1))
+            gaps = np.diff(slot, prepend=0)
+            gaps[begins] = slot[begins] & ((1 << low_bits) - 1)
+            # All lowest bytes first, all highest ones last: the latter are mostly zeros.
+            packed = [g.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for g in np.split(gaps, begins[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(number[begins], pa.int32()), pa.array(packed[:len(begins)], pa.binary())],
+                                             ["range", "gaps"])
+
+    def shared_ones(held):
+        slot = np.sort(np.concatenate(held))
+        bits = np.zeros(1 << (TABLE_BITS - RANGE_BITS), bool)
+        bits[slot[1:][slot[1:] == slot[:-1]] >> (SLOT_BITS - TABLE_BITS)] = True
+        return np.packbits(bits, bitorder="little").tobytes()
+
+    def count(batches):
+        now, held = None, []
         for batch in batches:
-            for part in sliced(batch, text):
-                _, _, doc, sides, _ = anchors(*text_buffer(part.column(0)))
-                slot, doc = (sides.ravel() >> np.uint64(32)).astype(np.int64), np.repeat(doc, 2)
-                slot = np.unique(np.column_stack([slot, doc]), axis=0)[:, 0] if len(slot) else slot
-                slot, count = np.unique(slot, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(count > 1)], ["slot", "several"])
-
-    counted = docs.select(text).mapInArrow(slots, "slot long, several boolean").groupBy("slot").agg(
-        ((F.count(F.lit(1)) > 1) | F.max("several")).alias("shared")).filter("shared")
-    place = F.shiftright("slot", 32 - TABLE_BITS) + 1
+            for number, gaps in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if number != now and held:
+                    yield pa.RecordBatch.from_pydict({"range": pa.array([now], pa.int32()), "bits": [shared_ones(held)]})
+                    held = []
+                now = number
+                held.append(np.cumsum(np.frombuffer(gaps, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.int64))
+        if held:
+            yield pa.RecordBatch.from_pydict({"range": pa.array([now], pa.int32()), "bits": [shared_ones(held)]})
+
+    counted = docs.select(text).mapInArrow(slots, "range int, gaps binary").repartition("range").sortWithinPartitions(
+        "range").mapInArrow(count, "range int, bits binary")
     table = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for row in counted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toLocalIterator():
+    for row in counted.toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
-        first = (row["bucket"] - 1) * len(bits)
-        table[first:first + len(bits)] = bits
+        table[row["range"] * len(bits):(row["range"] + 1) * len(bits)] = bits
     return table
 
 
