@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from pricelens.llm.bytesets import pieces, sliced, starts_of, text_buffer
-from pricelens.llm.storage import stored
+from pricelens.llm.storage import nested, stored
 from pricelens.sources.tables import read_table
 
 # Consecutive words that make a passage, and the share of a document's words in
@@ -213,7 +214,11 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, keep: list[str], width
     """
     spark = docs.sparkSession
     rows = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).dropna()
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+
+    def shape(*own: tuple) -> StructType:
+        return StructType([*[StructField(name, kind) for name, kind in own], *[docs.schema[c] for c in keep]])
+
+    listed = ("_items", ArrayType(StringType()))
     carried = docs.select(F.col(text).alias("_text"), F.lit(None).cast("binary").alias("_bits"),
                           F.lit(None).cast("array<string>").alias("_items"), *keep)
     blocks = _item_blocks(rows, block_bytes)
@@ -223,8 +228,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, keep: list[str], width
         shared = spark.sparkContext.broadcast(block)
         search = _search_block(shared, width, last=following is None)
         if following is None:
-            return carried.mapInArrow(search, f"_words long, _hit long, _items array<string>, {fields}")
-        carried = stored(carried.mapInArrow(search, f"_text string, _bits binary, _items array<string>, {fields}"))
+            return carried.mapInArrow(search, shape(("_words", LongType()), ("_hit", LongType()), listed))
+        carried = stored(carried.mapInArrow(search, shape(("_text", StringType()), ("_bits", BinaryType()), listed)))
         shared.unpersist()
         block = following
 
@@ -264,8 +269,7 @@ def is_contaminated(one_in: int = CONTAMINATED_ONE_IN):
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    found = benchmark_passages(docs, items, docs.columns)
-    return found.filter(~is_contaminated()).select(docs.columns)
+    return benchmark_passages(nested(docs), items, ["row"], text="row.text").filter(~is_contaminated()).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

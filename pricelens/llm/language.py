@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pricelens.llm.bytesets import sliced
+from pricelens.llm.storage import nested
 from pricelens.sources.tables import read_table
 
 BUCKETS = 1 << 15
@@ -192,8 +194,8 @@ def detect_language(docs: DataFrame, model: LanguageModel, keep: list[str], text
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()),
                  *part.columns[1:]], ["_lang", "_score", *part.schema.names[1:]])
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(F.col(text).alias("_text"), *keep).mapInArrow(predict, f"_lang string, _score double, {fields}")
+    shape = StructType([StructField("_lang", StringType()), StructField("_score", DoubleType()), *[docs.schema[c] for c in keep]])
+    return docs.select(F.col(text).alias("_text"), *keep).mapInArrow(predict, shape)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -202,9 +204,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def with_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
+    """The documents whose language can be told, with all their columns.
+
+    A missing ``lang`` is filled with the predicted one. If no document has a
+    language to learn from, those with a letter stay as they are.
+    """
     model = fit_language_model(docs.filter(~held_out()))
-    return detect_language(docs, model, docs.columns).filter(F.col("_lang") != UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs.filter(F.rlike("text", F.lit(r"\p{L}")))
+    found = detect_language(nested(docs), model, ["row"], "row.text").filter(F.col("_lang") != UNDETERMINED)
+    return found.select(*[F.coalesce("row.lang", "_lang").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

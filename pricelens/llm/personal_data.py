@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.storage import stored
+from pricelens.llm.storage import nested, stored
 from pricelens.sources.tables import condensed, read_table
 
 # Patterns of the kinds, in the order in which kinds are listed. They start only
@@ -223,22 +223,23 @@ def sanitised(docs: DataFrame) -> DataFrame:
     Overlapping values are replaced together, under the first one's kind.
     ``n_chars``, where there is one, follows the text.
     """
-    joined = find_personal_data(docs, docs.columns)
+    joined = find_personal_data(nested(docs), ["row"], "row.doc_id", "row.text")
     labels = F.array(*[F.lit(p) for p in PLACEHOLDERS.values()])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def replace(acc, s):
-        kept = F.array(F.substring(F.col("text"), acc["at"] + 1, s["start"] - acc["at"]), F.get(labels, s["kind"]))
+        kept = F.array(F.substring(F.col("row.text"), acc["at"] + 1, s["start"] - acc["at"]), F.get(labels, s["kind"]))
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= acc["at"], F.concat(acc["parts"], kept)).otherwise(acc["parts"]).alias("parts"))
 
     clean = F.aggregate("_all", start, replace, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    out = joined.withColumn("text", F.when(F.size("_all") == 0, F.col("text")).otherwise(clean))
+        F.array_join(acc["parts"], ""), F.substring(F.col("row.text"), acc["at"] + 1, F.length("row.text"))))
+    out = joined.select("row", F.when(F.size("_all") > 0, clean).alias("clean"))
+    changed = {"text": F.coalesce("clean", "row.text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.size("_all") == 0, F.col("n_chars")).otherwise(F.length("text")).cast(kind))
-    return out.select(docs.columns)
+        changed["n_chars"] = F.when(F.col("clean").isNull(), F.col("row.n_chars")).otherwise(F.length("clean")).cast(kind)
+    return out.select(*[changed[c].alias(c) if c in changed else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

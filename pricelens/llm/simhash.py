@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from pricelens.llm.bytesets import sliced, starts_of, text_buffer
 from pricelens.llm.graph import components
-from pricelens.llm.storage import stored
+from pricelens.llm.storage import nested, stored
 from pricelens.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -85,8 +86,8 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS, doc_id: str = "doc
                     [part.column(0), pa.array(text_fingerprints(part.column(1), width).view(np.int64))],
                     [doc_id, "fingerprint"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(compute, f"`{doc_id}` {kind}, fingerprint long")
+    shape = StructType([docs.schema[doc_id], StructField("fingerprint", LongType())])
+    return docs.select(doc_id, text).mapInArrow(compute, shape)
 
 
 def segment_counts(fingerprint: Column) -> Column:
@@ -164,19 +165,24 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     linked like any others. Equal fingerprints are searched once.
     """
     marked = stored(fingerprints(docs, width, doc_id, text).withColumnRenamed(doc_id, "id"))
-    points = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("id")).filter("id IS NOT NULL"))
-    classes = components(near_pairs(points, max_bits))
-    least = stored(points.join(classes, points["id"] == classes["node"], "left")
-                   .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return marked.join(least, "fingerprint", "left").select(
+    prints = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    # Fingerprints stand for themselves in the graph: ids may repeat.
+    classes = components(near_pairs(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    grouped = stored(prints.join(classes, prints["fingerprint"] == classes["node"], "left")
+                     .select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")))
+    least = stored(grouped.groupBy("component").agg(F.min("id").alias("component_id")))
+    return marked.join(grouped.drop("id"), "fingerprint").join(least, "component").select(
         F.col("id").alias(doc_id), "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates (that with the smallest id),
-    with all its columns."""
-    others = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(others), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates (that with the smallest id,
+    and only one of those that share it), with all their columns."""
+    rows = stored(nested(docs).withColumn("number", F.monotonically_increasing_id()))
+    key = F.struct(F.col("row.doc_id").alias("id"), "number")
+    found = near_duplicates(rows.select(key.alias("key"), F.col("row.text").alias("text")), doc_id="key")
+    others = found.filter("key <> component_id").select("key.number")
+    return rows.join(stored(others), "number", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

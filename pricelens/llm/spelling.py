@@ -13,27 +13,30 @@ the ranges that can hold its exact half.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.bytesets import sliced
+from pricelens.llm.bytesets import pieces, sliced, text_buffer
 from pricelens.llm.storage import stored
 from pricelens.llm.suffix_index import SuffixIndex, code_points
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+# Letters by their UTF-8 bytes: A-Z, a-z, and 0xC3, which starts all of À-ÿ and
+# is followed by one more byte. A-Z become a-z.
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), 0xC3]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
 
 LEAST_LETTERS = 5
 LEAST_COUNT = 3
 
-# Different words that a task counts before it hands them on.
-COUNTED = 300_000
+# Bytes of text whose words are counted together.
+COUNTED_BYTES = 8 << 20
 
 # Words in one index, and words that are searched for together.
 RANGE_WORDS = 50_000
@@ -42,6 +45,19 @@ SEARCHED = 10_000
 _SHAPE = "range int, query boolean, spelled string, exact int, n long"
 
 
+def text_words(texts: pa.Array) -> pa.Array:
+    """The words of a column of texts, one after the other, in UTF-8."""
+    data, offsets = text_buffer(texts)
+    inside = _LETTER[data]
+    inside[1:] |= data[:-1] == 0xC3
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    begins[heads] = inside[heads]
+    letters = _LOWER[data[inside]]
+    return pieces(letters, np.append(np.cumsum(inside)[begins] - 1, len(letters)))
+
+
 def word_counts(docs: DataFrame, text: str = "text", least_letters: int = LEAST_LETTERS,
                 least_count: int = LEAST_COUNT) -> DataFrame:
     """``(word, n)``: words of at least ``least_letters`` letters that occur ``least_count`` times.
@@ -49,18 +65,11 @@ def word_counts(docs: DataFrame, text: str = "text", least_letters: int = LEAST_
     A word is a longest run of Latin letters, with A-Z in lower case.
     """
     def count(batches):
-        seen = Counter()
-        for part in (part for batch in batches for part in sliced(batch, text, 1 << 20)):
-            for body in part.column(0):
-                seen.update(WORD.findall((body.as_py() or "").translate(LOWER)))
-            if len(seen) > COUNTED:
-                yield counted(seen)
-                seen.clear()
-        yield counted(seen)
-
-    def counted(seen):
-        long = [w for w in seen if len(w) >= least_letters]
-        return pa.RecordBatch.from_arrays([pa.array(long, pa.string()), pa.array([seen[w] for w in long], pa.int64())], ["word", "n"])
+        for part in (part for batch in batches for part in sliced(batch, text, COUNTED_BYTES)):
+            words = text_words(part.column(0)).value_counts()
+            names, counts = words.field(0).cast(pa.string()), words.field(1)
+            long = pc.greater_equal(pc.utf8_length(names), least_letters)
+            yield pa.RecordBatch.from_arrays([names.filter(long), counts.filter(long)], ["word", "n"])
 
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n")).filter(F.col("n") >= least_count)

@@ -33,7 +33,7 @@ def test_search_with_one_error():
 @pytest.mark.parametrize("size", [50_000, 25])
 def test_variants(spark, monkeypatch, size):
     monkeypatch.setattr(spelling, "RANGE_WORDS", size)
-    monkeypatch.setattr(spelling, "COUNTED", 50)
+    monkeypatch.setattr(spelling, "COUNTED_BYTES", 500)
     rng = random.Random(4)
     words = ["".join(rng.choices("abcÉü", k=rng.randint(4, 7))) for _ in range(250)] + ["x" * 900, "x" * 901]
     texts = [" ".join(w.title() if k % 3 else w for w in rng.choices(words, weights=range(1, 253), k=300)) for k in range(12)]
