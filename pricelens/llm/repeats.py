@@ -195,13 +195,31 @@ def repeated_starts(rows: np.ndarray, doc: np.ndarray, before: np.ndarray, after
     """
     order, never = np.arange(len(rows)), np.iinfo(np.int64).max
     repeated, first = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
-    for column in range(CONTEXT - 1, -1, -1):
-        order = order[np.argsort(rows[order, column], kind="stable")]
+    columns = np.ascontiguousarray(rows.T)
+    before, after = before.astype(np.int8), after.astype(np.int8)
+    # Columns that no string starts in are sorted two at a time.
+    for column in range(CONTEXT - 2, REACH - 1, -2):
+        pair = columns[column].astype(np.uint16) << 8 | columns[column + 1]
+        order = order[np.argsort(pair[order], kind="stable")]
+    # A hash of the string that starts in each column, which rules out most
+    # neighbours before bytes are compared.
+    factor = 0x9E3779B97F4A7C15
+    top = np.uint64(pow(factor, WIDTH - 1, 1 << 64))
+    factor, hashed = np.uint64(factor), np.zeros(len(rows), np.uint64)
+    for column in range(CONTEXT - 1, REACH, -1):
+        hashed = hashed * factor + columns[column]
+    for column in range(REACH, -1, -1):
         back = REACH - column
-        if back < 0:
-            continue
-        window = np.ascontiguousarray(rows[order, column:column + WIDTH]).view(np.uint16)
-        begins = np.flatnonzero(np.append(True, (window[1:] != window[:-1]).any(1)))
+        if back:
+            order = order[np.argsort(columns[column][order], kind="stable")]
+            hashed -= columns[column + WIDTH] * top
+        hashed = hashed * factor + columns[column]
+        sorted_hashes = hashed[order]
+        same = np.append(False, sorted_hashes[1:] == sorted_hashes[:-1])
+        at = np.flatnonzero(same)
+        window = slice(column, column + WIDTH)
+        same[at] = (rows[order[at], window] == rows[order[at - 1], window]).all(1)
+        begins = np.flatnonzero(~same)
         whole = (before[order] >= back) & (after[order] >= WIDTH - back)
         owner = np.where(whole, doc[order], never)
         least = np.repeat(np.minimum.reduceat(owner, begins), np.diff(np.append(begins, len(order))))
