@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import r3, r4, r5
+from pricelens.session import materialize
 
 SEED = 42
 TEST_SHARE = 0.25
@@ -54,24 +54,61 @@ def _vectors(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
     return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
 
 
+def _nearest(x: str, centres: list[list[list[float]]]) -> Column:
+    """Per start, ``(distance, cluster)`` of the centre nearest to the vector ``x`` (squared Euclidean)."""
+    def distance(c):
+        return F.aggregate(F.zip_with(F.col(x), c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, d: s + d)
+
+    return F.transform(F.lit(centres), lambda start: F.array_min(F.transform(
+        start, lambda c, i: F.struct(distance(c).alias("distance"), i.alias("cluster")))))
+
+
+def _first_centres(data: DataFrame, k: int, restarts: int, seed: int) -> list[list[list[float]]]:
+    """``k`` centres for each start, drawn one by one with a chance that grows with
+    the squared distance to those before. Each draw is one pass for all starts."""
+    centres = [[] for _ in range(restarts)]
+    for step in range(k):
+        near = _nearest("x", centres) if step else None
+        draws = []
+        for start in range(restarts):
+            chance = (F.pmod(F.xxhash64("region", F.lit(seed), F.lit(start), F.lit(step)), F.lit(1 << 30)) + 0.5) / (1 << 30)
+            weight = near[start]["distance"] if step else F.lit(1.0)
+            # The least of exponential variates with these rates is such a draw.
+            wait = F.when(weight > 0, -F.log(chance) / weight).otherwise(F.lit(float("inf")))
+            draws.append(F.min_by("x", F.struct(wait, F.col("region"))).alias(f"c{start}"))
+        for start, drawn in enumerate(data.agg(*draws).first()):
+            centres[start].append(list(drawn))
+    return centres
+
+
 def cluster_regions(scaled: DataFrame, k: int = 4, restarts: int = 10, seed: int = SEED,
-                    order_by: str = "z_avg_hours") -> DataFrame:
-    """K-means, best of ``restarts`` seeded starts (lowest training cost);
-    clusters renumbered by their centroid's ``order_by`` value."""
+                    order_by: str = "z_avg_hours", passes: int = 100) -> DataFrame:
+    """K-means, best of ``restarts`` seeded starts (lowest sum of squared distances);
+    clusters renumbered by their centroid's ``order_by`` value.
+
+    All starts move on together: a pass over the data assigns every row in each
+    of them and averages the new centres, until none moves.
+    """
     zcols = [c for c in scaled.columns if c.startswith("z_")]
-    data = _vectors(scaled, zcols).persist()
-    best = None
-    for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, featuresCol="features", maxIter=100).fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    model = best[1]
-    pos = zcols.index(order_by)
-    centers = sorted(range(len(model.clusterCenters())), key=lambda c: model.clusterCenters()[c][pos])
-    relabel = F.create_map(*[x for new, old in enumerate(centers) for x in (F.lit(old), F.lit(new))])
-    out = model.transform(data).select("region", relabel[F.col("prediction")].cast("int").alias("cluster"))
-    return out
+    data = materialize(scaled.select("region", F.array(*[F.col(c).cast("double") for c in zcols]).alias("x")))
+    if data.isEmpty():
+        return data.select("region", F.lit(0).alias("cluster"))
+    centres, costs = _first_centres(data, k, restarts, seed), []
+    for _ in range(passes):
+        assigned = data.select("x", F.posexplode(_nearest("x", centres)).alias("start", "near"))
+        means = F.array(*[F.avg(F.get("x", j)) for j in range(len(zcols))])
+        found = assigned.groupBy("start", "near.cluster").agg(means.alias("centre"), F.sum("near.distance").alias("cost")).collect()
+        moved = [[list(c) for c in start] for start in centres]  # a centre without rows stays
+        costs = [0.0] * restarts
+        for r in found:
+            moved[r["start"]][r["cluster"]] = list(r["centre"])
+            costs[r["start"]] += r["cost"]
+        if all(abs(a - b) < 1e-12 for old, new in zip(centres, moved) for c, d in zip(old, new) for a, b in zip(c, d)):
+            break
+        centres = moved
+    best = centres[min(range(restarts), key=costs.__getitem__)]
+    best = sorted(best, key=lambda c: c[zcols.index(order_by)])
+    return data.select("region", _nearest("x", [best])[0]["cluster"].cast("int").alias("cluster"))
 
 
 def project_pca(scaled: DataFrame, k: int = 2) -> DataFrame:

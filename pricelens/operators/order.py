@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.session import materialize
+from pricelens.sources.io import written
 
 
 def first_by(df: DataFrame, keys: list[str], order: list[Column | str], cols: list[str]) -> DataFrame:
@@ -135,3 +136,49 @@ def running_totals(df: DataFrame, group: list[str], order: list[str], totals: di
     local = placed.withColumns({f"__sum_{name}": F.coalesce(F.sum(f"__sum_{name}").over(inside), F.lit(0)) for name in totals})
     return local.join(ranges, [*group, "__range"]).select(
         *df.columns, *[(F.col(name) + F.col(f"__sum_{name}")).alias(name) for name in totals])
+
+
+# Most distinct values of a group whose counts one task holds, and the parts that
+# a range of values is cut into when there are more.
+COUNTED_VALUES = 100_000
+_PARTS = 1024
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, fractions: list[float],
+                    most: int = COUNTED_VALUES) -> DataFrame:
+    """``(*by, q)``: exact quantiles of the non-NULL values of each group, by linear interpolation.
+
+    Values are first counted. If some group has more than ``most`` different
+    ones, the range that holds a quantile is cut into parts, whose counts tell in
+    which of them it lies. That is repeated until a single value is left, so no
+    task ever holds a group's values. Without ``by`` there is one row, with a
+    NULL ``q`` if there are no values.
+    """
+    counted = written(df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("__v"))
+                      .agg(F.count("*").alias("__n")), "quantiles")
+    widest = counted.groupBy(*by).agg(F.count("*").alias("values")).agg(F.max("values")).first()[0] or 0
+    if widest <= most:
+        return counted.groupBy(*by).agg(F.percentile("__v", fractions, F.col("__n")).alias("q"))
+
+    counted = counted.select(F.struct(F.lit(0), *by).alias("__grp"), "__v", "__n")
+    position = F.transform(F.array(*[F.lit(float(p)) for p in fractions]), lambda p: p * (F.col("total") - 1))
+    ranks = F.array_distinct(F.flatten(F.transform(position, lambda h: F.array(F.floor(h), F.ceil(h)))))
+    totals = written(counted.groupBy("__grp").agg(F.sum("__n").alias("total"), F.min("__v").alias("lo"), F.max("__v").alias("hi")), "quantiles")
+    ranges = totals.select("__grp", F.explode(ranks).alias("rank"), "lo", "hi", F.lit(0).cast("long").alias("below"))
+    while not (ranges := written(ranges, "quantiles")).filter("lo < hi").isEmpty():
+        part = F.when(F.col("lo") == F.col("hi"), 0).otherwise(F.least(
+            F.floor((F.col("__v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * _PARTS), F.lit(_PARTS - 1)))
+        parts = (counted.join(ranges, "__grp").filter(F.col("__v").between(F.col("lo"), F.col("hi")))
+                 .groupBy("__grp", "rank", "below", part.alias("part"))
+                 .agg(F.sum("__n").alias("n"), F.min("__v").alias("lo"), F.max("__v").alias("hi")))
+        earlier = Window.partitionBy("__grp", "rank").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        ranges = (parts.withColumn("below", F.col("below") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+                  .filter(F.col("rank").between(F.col("below"), F.col("below") + F.col("n") - 1))
+                  .select("__grp", "rank", "lo", "hi", "below"))
+    found = totals.join(ranges.groupBy("__grp").agg(F.map_from_entries(F.collect_list(F.struct("rank", "lo"))).alias("at")), "__grp")
+
+    def between(h: Column) -> Column:
+        low, high = F.element_at("at", F.floor(h)), F.element_at("at", F.ceil(h))
+        return F.when(low == high, low).otherwise((F.ceil(h) - h) * low + (h - F.floor(h)) * high)
+
+    return found.select(*[F.col(f"__grp.{c}").alias(c) for c in by], F.transform(position, between).alias("q"))

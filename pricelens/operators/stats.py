@@ -1,8 +1,8 @@
 """Descriptive statistics, outlier fences, quartile bins, histograms and box plots.
 
 Global statistics are one-row aggregates joined back with a broadcast of that
-single row. Grouped statistics are partial aggregates; exact quartiles keep
-one count per distinct value of a group.
+single row. Grouped statistics are partial aggregates; exact quartiles are found
+by narrowing ranges of values where a group has too many different ones.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import cents_mean, r2, r3, r4
-from pricelens.operators.order import first_by
+from pricelens.operators.order import exact_quantiles, first_by
 from pricelens.session import materialize
 from pricelens.sources.io import written
 
@@ -63,7 +63,7 @@ def describe(df: DataFrame, by: str, col: str) -> DataFrame:
 
 def iqr_bounds(df: DataFrame, col: str = "price", k: float = 1.5) -> DataFrame:
     """Exact quartiles by linear interpolation, IQR and the outlier fences."""
-    q = df.agg(F.percentile(col, [0.25, 0.75]).alias("q"))
+    q = exact_quantiles(df, [], col, [0.25, 0.75])
     return (q.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
             .withColumn("iqr", F.col("q3") - F.col("q1"))
             .withColumn("lower", F.col("q1") - F.lit(k) * F.col("iqr"))
@@ -93,7 +93,7 @@ def wage_quartiles(wages: DataFrame, col: str = "hourly_wage_usd") -> DataFrame:
 
     When edges coincide a value goes to the lowest bin that holds it.
     """
-    edges = wages.agg(F.percentile(col, [0.25, 0.5, 0.75]).alias("e"))
+    edges = exact_quantiles(wages, [], col, [0.25, 0.5, 0.75]).withColumnRenamed("q", "e")
     v = F.col(col)
     label = (F.when(v <= F.col("e")[0], F.lit(QUARTILE_LABELS[0]))
              .when(v <= F.col("e")[1], F.lit(QUARTILE_LABELS[1]))
@@ -144,7 +144,7 @@ def box_summary(df: DataFrame, chart: str, by: str, col: str) -> DataFrame:
     vals = materialize(
         df.select(F.col(by).cast("string").alias("grp"), F.col(col).cast("double").alias("v"))
         .filter(F.col("v").isNotNull() & F.col("grp").isNotNull()))
-    q = (vals.groupBy("grp").agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
+    q = (exact_quantiles(vals, ["grp"], "v", [0.25, 0.5, 0.75])
          .select("grp", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3")))
     lo_f = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))

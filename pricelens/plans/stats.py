@@ -9,7 +9,7 @@ from pricelens.operators import stats
 from pricelens.operators.affordability import discounted_only, payoff_table
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
-from pricelens.sources.io import write_metrics, write_table
+from pricelens.sources.io import write_metrics, write_table, written
 from pricelens.sources.tables import lookup, map_column
 
 
@@ -26,14 +26,15 @@ def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    aff = Inputs(spark, data_dir).aff
+    # Written once: the bounds and the labels both read it.
+    aff = written(Inputs(spark, data_dir).aff.select("offer_id", "country_code", "price"), "affordability")
     return (stats.iqr_outliers(aff, stats.iqr_bounds(aff))
             .select("offer_id", "country_code", "price", "label"))
 
 
 def price_outlier_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of price outliers per region."""
-    aff = Inputs(spark, data_dir).aff
+    aff = written(Inputs(spark, data_dir).aff.select("region", "price"), "affordability")
     labelled = stats.iqr_outliers(aff, stats.iqr_bounds(aff))
     return stats.outlier_share_by(labelled, "region").select("region", "rows", "outliers", "share")
 

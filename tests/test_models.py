@@ -67,3 +67,42 @@ def test_training_job_saves_loadable_models_and_metrics(spark, small_dir):
     assert all(isinstance(v, PipelineModel) for v in loaded.values())
     saved = {r.name for r in plans.saved_metrics(spark, out).collect()}
     assert saved == set(plans.PAYOFF_MODELS)
+
+
+def test_clusters_are_as_good_as_ten_separate_fits(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    rnd = random.Random(12)
+    cols = ["z_a", "z_b", "z_avg_hours"]
+    rows = [(f"r{k}", *(rnd.gauss(k % 6, 1.2) for _ in cols)) for k in range(150)]
+    df = spark.createDataFrame(rows, f"region string, {', '.join(f'{c} double' for c in cols)}")
+    cluster = {r.region: r.cluster for r in m.cluster_regions(df).collect()}
+    groups = {c: [r[1:] for r in rows if cluster[r[0]] == c] for c in range(4)}
+    centres = {c: [sum(v) / len(g) for v in zip(*g)] for c, g in groups.items()}
+
+    def gap(row, c):
+        return sum((a - b) ** 2 for a, b in zip(row[1:], centres[c]))
+
+    assert all(gap(r, cluster[r[0]]) <= min(gap(r, c) for c in centres) + 1e-9 for r in rows)
+    assert [centres[c][2] for c in range(4)] == sorted(centres[c][2] for c in range(4))
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(df)
+    best = min(KMeans(k=4, seed=s, maxIter=100).fit(data).summary.trainingCost for s in range(10))
+    assert sum(gap(r, cluster[r[0]]) for r in rows) <= best * 1.02
+
+
+def test_standardize_and_profiles_by_hand(spark):
+    features = spark.createDataFrame([("a", 1.0, 5.0), ("b", 3.0, 5.0), ("c", 5.0, 5.0)], "region string, p double, q double")
+    z = {r.region: (round(r.z_p, 6), r.z_q) for r in m.standardize(features, ["p", "q"]).collect()}
+    assert z == {"a": (-1.224745, 0.0), "b": (0.0, 0.0), "c": (1.224745, 0.0)}  # population deviation sqrt(8 / 3)
+    clusters = spark.createDataFrame([("a", 0), ("b", 1), ("c", 1)], "region string, cluster int")
+    full = features.selectExpr("region", "p AS avg_price", "q AS wage", "p * 2 AS avg_hours", "2 AS platforms")
+    assert sorted(map(tuple, m.cluster_profiles(clusters, full).collect())) == [(0, 1, 1.0, 5.0, 2.0, 2.0), (1, 2, 4.0, 5.0, 8.0, 2.0)]
+
+
+def test_projection_of_a_line(spark):
+    # All points lie on z_b = 2 * z_a, so one component explains everything.
+    df = spark.createDataFrame([(f"r{k}", float(k), 2.0 * k) for k in range(-3, 4)], "region string, z_a double, z_b double")
+    for r in m.project_pca(df).collect():
+        k = int(r.region[1:])
+        assert abs(r.pc1 - k * 5 ** 0.5) < 1e-9 and abs(r.pc2) < 1e-9 and abs(r.ratio1 - 1) < 1e-9
