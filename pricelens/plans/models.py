@@ -100,9 +100,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "regression_metrics")
     rows = _payoff_rows(inp).persist()
     preds = {
-        "price": m.fit_price_model(inp.aff)[1],
-        "work_hours": m.fit_payoff_regressor(rows, "work_hours_to_afford")[1],
-        "play_hours": m.fit_payoff_regressor(rows, "play_hours_to_payoff")[1],
+        "fit_price_model": m.fit_price_model(inp.aff)[1],
+        "fit_work_hours_model": m.fit_payoff_regressor(rows, "work_hours_to_afford")[1],
+        "fit_play_hours_model": m.fit_payoff_regressor(rows, "play_hours_to_payoff")[1],
     }
     result = None
     for name, pred in preds.items():
@@ -116,7 +116,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "accuracy")
     disc = _materialise(spark, m.fit_discount_model(inp.games)[1], f"{out}/discount")
     buy = _materialise(spark, m.fit_buy_now(_payoff_rows(inp))[1], f"{out}/buy_now")
-    return m.accuracy(disc, "discount").unionByName(m.accuracy(buy, "buy_now"))
+    return m.accuracy(disc, "fit_discount_model").unionByName(m.accuracy(buy, "fit_buy_now_model"))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +124,18 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "confusion")
     disc = _materialise(spark, m.fit_discount_model(inp.games)[1], f"{out}/discount")
     buy = _materialise(spark, m.fit_buy_now(_payoff_rows(inp))[1], f"{out}/buy_now")
-    return (m.confusion_matrix(disc, "discount", m.DISCOUNT_LABELS)
-            .unionByName(m.confusion_matrix(buy, "buy_now", ["1", "0"])))
+    return (m.confusion_matrix(disc, "fit_discount_model", m.DISCOUNT_LABELS)
+            .unionByName(m.confusion_matrix(buy, "fit_buy_now_model", ["1", "0"])))
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     price_model, _ = m.fit_price_model(inp.aff)
     disc_model, _ = m.fit_discount_model(inp.games)
-    return (m.feature_importances(spark, price_model, ["hourly_wage_usd", "platform_code", "tier_code"], "price")
+    return (m.feature_importances(spark, price_model, ["hourly_wage_usd", "platform_code", "tier_code"],
+                                  "fit_price_model")
             .unionByName(m.feature_importances(spark, disc_model,
-                                               ["original_filled", "region_code", "os_code"], "discount")))
+                                               ["original_filled", "region_code", "os_code"], "fit_discount_model")))
 
 
 def train_payoff_models(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -191,8 +192,11 @@ def score_requests(spark: SparkSession, inp: Inputs, requests: DataFrame,
     title in the requested store region or country, re-scored at the
     request's wage (kept within 0.1-500, else 10)."""
     matches = explore.search_catalog(requests, inp.games).select("request_id", "title")
-    view = payoff_table(inp.payoff, keep=("platforms",)).join(
-        inp.payoff.select("listing_id", "country_code", "country_name"), ["listing_id", "country_code"])
+    view = payoff_table(inp.payoff, keep=("platforms", "country_name"))
+    # Only a title's first row in a store can answer, so a title with very many
+    # rows is reduced before it meets its requests.
+    view = first_by(view, ["title", "region", "country_name"], ["listing_id", "country_code"],
+                    ["listing_id", "country_code", "platforms", "original_price", "discount_pct", "days_since_release"])
     req = requests.select("request_id", F.col("region").alias("req_region"),
                           F.col("hourly_wage_usd").alias("req_wage"))
     cand = (matches.join(view, "title").join(req, "request_id")
