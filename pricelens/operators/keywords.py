@@ -71,8 +71,11 @@ def top_keywords(docs: DataFrame, text: str = "title", by: list[str] | None = No
         distinct = distinct.join(n_docs.select(*by), by, "left_semi")
 
     toks = distinct.select(*by, text, "m", title_tokens(text).alias("__toks"))
-    tf = (toks.select(*by, text, "m", F.explode(with_bigrams(F.col("__toks"))).alias("term"))
-          .groupBy(*by, text, "m", "term").agg(F.count("*").alias("tf")))
+    # A text is one row here, so its terms are counted in place, without a shuffle.
+    terms = toks.select(*by, text, "m", with_bigrams(F.col("__toks")).alias("__terms"))
+    counted = F.transform(F.array_distinct("__terms"), lambda t: F.struct(
+        t.alias("term"), F.size(F.filter("__terms", lambda x: x == t)).cast("long").alias("tf")))
+    tf = terms.select(*by, text, "m", F.inline(counted))
     totals = tf.groupBy(*by, "term").agg(F.sum(F.col("tf") * F.col("m")).alias("total"),
                                          F.sum("m").alias("df"))
     if by:
