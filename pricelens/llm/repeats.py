@@ -278,15 +278,13 @@ def without_repeats(docs: DataFrame, keep_text: bool = True, doc_id: str = "doc_
         for batch in batches:
             found = []
             for name, body, at, starts in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer((body or "").encode("utf-8"), np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                if at:
-                    at, starts = np.array(at), np.array(starts)
-                    for back in range(REACH + 1):
-                        begin = at[(starts >> back) & 1 == 1] - back
-                        inside = begin[(begin >= 0) & (begin + WIDTH <= len(data))]
-                        np.add.at(change, inside, 1)
-                        np.add.at(change, inside + WIDTH, -1)
+                raw = (body or "").encode("utf-8")
+                if not at:
+                    found.append((name, len(raw), 0, 0, hashlib.sha256(raw).hexdigest(), raw if keep_text else None))
+                    continue
+                data, back = np.frombuffer(raw, np.uint8), np.arange(REACH + 1)
+                begin = (np.array(at)[:, None] - back)[(np.array(starts)[:, None] >> back) & 1 == 1]
+                change = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + WIDTH, minlength=len(data) + 1)
                 gone = np.cumsum(change[:-1]) > 0
                 kept = data[~gone].tobytes()
                 spans = int((gone[1:] & ~gone[:-1]).sum() + gone[:1].sum())
