@@ -7,8 +7,9 @@ largest dot product with the room that is left, so that the dimensions fill up
 together. When nothing fits whole, an example is cut to close the gap.
 
 Every task packs the documents of its own input split, where their token ids
-already are; no text and no id is shuffled. What remains at the end of a split
-goes into sequences of power-of-two lengths, which need no padding.
+already are; no text and no id is shuffled. About 2 MB of text are packed at a
+time. What remains of them goes into sequences of power-of-two lengths, which
+need no padding.
 """
 
 from __future__ import annotations
@@ -119,8 +120,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
     Every id of every document (its text's ids, then ``end_id``) is in exactly
     one piece. ``sequence_id`` names the sequence, ``offset`` the place in it;
     the pieces of a sequence follow each other without a gap. Sequences hold
-    ``limits.tokens`` ids except where another limit closed them or where a
-    split ended, which gives power-of-two lengths.
+    ``limits.tokens`` ids except where another limit closed them or after about
+    2 MB of text, which gives power-of-two lengths.
 
     ``prompt_chars`` names a column with the number of leading characters that
     bear no loss (null: none); without it every token bears loss. A null or
