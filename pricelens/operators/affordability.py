@@ -28,10 +28,11 @@ def discounted_only(games: DataFrame, col: str = "discount") -> DataFrame:
     return games.filter(F.col(col) < 0).withColumn("abs_discount", F.abs(col))
 
 
-def affordability(subs: DataFrame, wages: DataFrame) -> DataFrame:
+def affordability(subs: DataFrame, wages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Paid subscriptions joined to wages on region = country_name.
 
-    A name held by two wage codes gives two rows, one per code.
+    A name held by two wage codes gives two rows, one per code. ``keep`` names
+    extra subscription columns to carry along.
     """
     w = wages.select("country_code", "hourly_wage_usd",
                      F.col("country_name").alias("__name"))
@@ -41,12 +42,15 @@ def affordability(subs: DataFrame, wages: DataFrame) -> DataFrame:
             .withColumn("affordability_tier", tier("hours_to_afford"))
             .select("offer_id", "country_code", "platform", "region", "plan_type", "plan_tier",
                     "price", "scraped_ts", "hourly_wage_usd", "hours_to_afford",
-                    "affordability_tier"))
+                    "affordability_tier", *keep))
 
 
 def game_payoff(games: DataFrame, code_maps: DataFrame, wages: DataFrame,
-                as_of: str = AS_OF) -> DataFrame:
-    """Games joined to their store country's wage, with pay-off measures."""
+                as_of: str = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Games joined to their store country's wage, with pay-off measures.
+
+    ``keep`` names extra game columns to carry along.
+    """
     df = map_column(games, "region", lookup(code_maps, "store_country"), "country_name",
                     fallback=False).filter(F.col("country_name").isNotNull())
     w = wages.select("country_code", "hourly_wage_usd", F.col("country_name").alias("__name"))
@@ -61,6 +65,7 @@ def game_payoff(games: DataFrame, code_maps: DataFrame, wages: DataFrame,
         savings.alias("savings_usd"),
         F.abs("discount").alias("discount_pct"),
         release_age("release_date", as_of).alias("days_since_release"),
+        *keep,
     )
 
 

@@ -293,12 +293,12 @@ def price_subscriptions(offers: DataFrame, code_maps: DataFrame, rates: DataFram
     return df.withColumnRenamed("price", "price_text").withColumn("price", r2("usd"))
 
 
-def clean_subscriptions(priced: DataFrame, code_maps: DataFrame) -> DataFrame:
-    """Kept subscription rows in USD with their plan tier."""
+def clean_subscriptions(priced: DataFrame, code_maps: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kept subscription rows in USD with their plan tier, and the further columns that ``keep`` names."""
     kept = priced.filter(F.col("price").isNotNull())
     kept = map_column(kept, "plan_type", lookup(code_maps, "plan_tier"), "plan_tier")
     return kept.select("offer_id", "platform", "region", "plan_type", "plan_tier", "price",
-                       "scraped_ts", F.lit("USD").alias("currency"))
+                       "scraped_ts", F.lit("USD").alias("currency"), *keep)
 
 
 def subscription_rejects(priced: DataFrame) -> DataFrame:
@@ -309,6 +309,18 @@ def subscription_rejects(priced: DataFrame) -> DataFrame:
                     F.col("price_text").alias("price")))
 
 
+def fill_price(df: DataFrame, price: str, amount: Column | str, code: str, fallback: DataFrame) -> DataFrame:
+    """Fill a missing ``price`` with the ``amount`` at the built-in rate of its currency ``code``.
+
+    Prices that are set stay as they are. Codes are compared exactly; only the
+    result is rounded, to cents.
+    """
+    rates = fallback.filter("units_per_usd > 0").select(F.col("currency_code").alias("__code"), F.col("units_per_usd").alias("__units"))
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return (df.join(rates, F.col(code) == F.col("__code"), "left")
+            .withColumn(price, F.coalesce(F.col(price), r2(amount / F.col("__units")))).drop("__code", "__units"))
+
+
 # ---------------------------------------------------------------------------
 # Games
 # ---------------------------------------------------------------------------

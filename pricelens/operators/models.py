@@ -331,3 +331,19 @@ def feature_importances(spark, model: PipelineModel, names: list[str], label: st
     return df.select("model", "feature", r5("importance").alias("importance"),
                      F.row_number().over(w).cast("int").alias("rank"))
 
+
+
+def against_naive_guess(name: str, rows: DataFrame, pred: DataFrame, target: str, classes: bool = False) -> DataFrame:
+    """Mean error of test predictions beside that of one constant guess, as one row.
+
+    The guess is the training rows' exact median, or their commoner label (1 if
+    equal) for 0/1 ``classes``, where the error is the share of wrong answers.
+    """
+    train = rows.filter(~F.col("is_test"))
+    guess = train.agg(F.when(F.avg(target) >= 0.5, 1.0).otherwise(0.0).alias("guess") if classes else F.median(target).alias("guess"),
+                      F.count("*").alias("train_rows"))
+    # The guess is a single row.
+    errors = pred.crossJoin(F.broadcast(guess)).groupBy("train_rows").agg(
+        F.count("*").alias("test_rows"), F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("error"),
+        F.avg(F.abs(F.col("actual") - F.col("guess"))).alias("naive_error"))
+    return errors.select(F.lit(name).alias("model"), "train_rows", "test_rows", "error", "naive_error")

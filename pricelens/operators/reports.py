@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.numeric import cents_mean, r2
+from pricelens.functions.numeric import cents_mean, r2, safe_div
 from pricelens.operators.order import first_by, position_index, top_k, top_k_per_group
 from pricelens.session import materialize
 
@@ -55,6 +55,30 @@ def region_affordability(aff: DataFrame) -> DataFrame:
     )
 
 
+def load_changes(aff: DataFrame, newest: int | None) -> DataFrame:
+    """What the load ``newest`` changed in each region that it has rows of.
+
+    ``aff`` holds affordability rows with their ``batch_id``. Mean hours and the
+    platform with the lowest mean are given without that load (NULL if the region
+    is new) and with it. Nothing is rounded.
+    """
+    old = F.col("batch_id") != F.lit(newest).cast("long")
+    cents = F.rint(F.col("hours_to_afford") * 100).cast("long")
+    pairs = aff.groupBy("region", "platform").agg(
+        F.sum(cents).alias("cents"), F.count("*").alias("n"),
+        F.sum(F.when(old, cents)).alias("old_cents"), F.count_if(old).alias("old_n"))
+
+    def best(total: str, n: str) -> Column:
+        return F.min(F.when(F.col(n) > 0, F.struct(safe_div(F.col(total), F.col(n)), "platform"))).getField("platform")
+
+    return (pairs.groupBy("region")
+            .agg(F.sum(F.col("n") - F.col("old_n")).alias("new_rows"),
+                 (safe_div(F.sum("old_cents"), F.sum("old_n")) / 100).alias("old_hours"),
+                 (F.sum("cents") / F.sum("n") / 100).alias("new_hours"),
+                 best("old_cents", "old_n").alias("old_platform"), best("cents", "n").alias("new_platform"))
+            .filter("new_rows > 0"))
+
+
 def best_platform_share(summary: DataFrame) -> DataFrame:
     return summary.groupBy("best_platform").agg(F.count("*").alias("regions"))
 

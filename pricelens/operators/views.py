@@ -6,12 +6,15 @@ selection, or set of platforms, is answered once and joined to its views.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.functions.numeric import cents_mean
 from pricelens.operators.affordability import paid_only
 from pricelens.operators.explore import match_patterns, pattern_queries
-from pricelens.operators.order import rank_within_groups
+from pricelens.operators.order import first_by, rank_within_groups, top_k_per_group
 from pricelens.session import materialize
 
 
@@ -26,6 +29,22 @@ def _digest(*cols: str) -> Column:
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
+def _selections(views: DataFrame) -> DataFrame:
+    """Per view, the names it selects, with keys for its ``selection`` of platforms
+    and regions and for its ``shops``."""
+    picked = views.select("view_id", _entries("platforms").alias("platforms"), _entries("regions").alias("regions"),
+                          _entries("store_regions").alias("stores"))
+    return materialize(picked.withColumn("selection", _digest("platforms", "regions"))
+                       .withColumn("shops", _digest("stores")))
+
+
+def _cells(picked: DataFrame) -> DataFrame:
+    """The (platform, region) pairs of each distinct selection."""
+    return (picked.dropDuplicates(["selection"])
+            .select("selection", "regions", F.explode("platforms").alias("platform"))
+            .select("selection", "platform", F.explode("regions").alias("region")))
+
+
 def selection_kpis(views: DataFrame, subs: DataFrame, aff: DataFrame, games: DataFrame) -> DataFrame:
     """Per view, the headline numbers of the platforms, regions and stores that it selects.
 
@@ -34,13 +53,8 @@ def selection_kpis(views: DataFrame, subs: DataFrame, aff: DataFrame, games: Dat
     per (platform, region, value) and titles per set of stores, so a selection
     is joined with counts, not with rows.
     """
-    picked = views.select("view_id", _entries("platforms").alias("platforms"), _entries("regions").alias("regions"),
-                          _entries("store_regions").alias("stores"))
-    picked = materialize(picked.withColumn("selection", _digest("platforms", "regions"))
-                         .withColumn("shops", _digest("stores")))
-    cells = (picked.dropDuplicates(["selection"])
-             .select("selection", "regions", F.explode("platforms").alias("platform"))
-             .select("selection", "platform", F.explode("regions").alias("region")))
+    picked = _selections(views)
+    cells = _cells(picked)
 
     def middle(facts: DataFrame, value: str, out: str, *more: Column) -> DataFrame:
         counted = facts.groupBy("platform", "region", value).agg(F.count("*").alias("n"))
@@ -64,6 +78,62 @@ def selection_kpis(views: DataFrame, subs: DataFrame, aff: DataFrame, games: Dat
                     F.coalesce("title_count", F.lit(0)).alias("title_count"), "median_hours"))
 
 
+def dashboard_charts(views: DataFrame, subs: DataFrame, aff: DataFrame, games: DataFrame,
+                     pairs: int = 40, heatmap_regions: int = 50, deals: int = 20) -> DataFrame:
+    """The entries ``(chart, name, detail, value)`` of eight charts for each view, over what it selects.
+
+    A selection is made of whole (platform, region) pairs and whole stores. So
+    facts are reduced to counts, medians and sums per pair or store once, and
+    views are joined with those. Charts without selected rows have no entries.
+    """
+    picked = _selections(views)
+    cells = _cells(picked)
+    cell, by_cell = ["platform", "region"], ["selection", "platform", "region"]
+    hours = materialize(aff.groupBy(*cell, "affordability_tier", "hours_to_afford").agg(F.count("*").alias("n")))
+    prices = paid_only(subs).groupBy(*cell, "plan_tier", "price").agg(F.count("*").alias("n"))
+    cents = F.rint(F.col("hours_to_afford") * 100).cast("long") * F.col("n")
+    local = materialize(cells.join(
+        hours.groupBy(*cell).agg(F.percentile("hours_to_afford", 0.5, F.col("n")).alias("median"),
+                                 (F.sum(cents) / F.sum("n")).alias("mean")), cell).select(*by_cell, "median", "mean"))
+    chosen = materialize(cells.join(hours, cell))
+
+    def chart(name: str, rows: DataFrame, label: str, value: Column | str, detail: str | None = None) -> DataFrame:
+        key = "selection" if "selection" in rows.columns else "shops"
+        value = F.col(value) if isinstance(value, str) else value
+        rows = rows.select(key, F.lit(name).alias("chart"), F.col(label).alias("name"),
+                           (F.col(detail) if detail else F.lit("")).alias("detail"), value.cast("double").alias("value"))
+        return picked.select("view_id", key).join(rows, key).drop(key)
+
+    scores = top_k_per_group(local.groupBy("selection", "region").agg(F.avg("median").alias("score")), ["selection"],
+                             [F.col("score"), F.col("region")], heatmap_regions)
+    winners = local.groupBy("selection", "region").agg(F.min(F.struct("mean", "platform")).getField("platform").alias("platform"))
+
+    stores = picked.dropDuplicates(["shops"]).select("shops", F.explode("stores").alias("region_name"))
+    # A title among the deepest discounts of several stores is among those of its own store.
+    offers = games.filter((F.col("discount") < 0) & F.col("title").isNotNull()).withColumn("off", F.abs("discount"))
+    deepest = [F.col("off").desc(), F.col("title")]
+    in_store = top_k_per_group(first_by(offers, ["title", "region_name"], [-F.col("off"), "listing_id"], ["off", "listing_id"]),
+                               ["region_name"], deepest, deals).drop("rank")
+    best = first_by(stores.join(in_store, "region_name"), ["shops", "title"], [-F.col("off"), "listing_id"], ["region_name", "off"])
+
+    charts = [
+        chart("most_affordable_pairs", top_k_per_group(local, ["selection"], [F.col("median"), F.col("region"), F.col("platform")], pairs),
+              "region", "median", "platform"),
+        chart("affordability_heatmap", local.join(scores.select("selection", "region"), ["selection", "region"]), "region", "median", "platform"),
+        chart("tier_counts", chosen.filter("affordability_tier IS NOT NULL").groupBy("selection", "affordability_tier").agg(F.sum("n").alias("rows")),
+              "affordability_tier", "rows"),
+        chart("platform_median_hours", chosen.groupBy("selection", "platform").agg(F.percentile("hours_to_afford", 0.5, F.col("n")).alias("median")),
+              "platform", "median"),
+        chart("best_platform_share", winners.groupBy("selection", "platform").agg(F.count("*").alias("regions")), "platform", "regions"),
+        chart("tier_price_pivot", cells.join(prices, cell).groupBy("selection", "platform", "plan_tier")
+              .agg(F.percentile("price", 0.5, F.col("n")).alias("median")), "platform", "median", "plan_tier"),
+        chart("game_region_summary", stores.join(games.groupBy("region_name").agg(cents_mean("current_price").alias("mean")), "region_name"),
+              "region_name", "mean"),
+        chart("top_deals", top_k_per_group(best, ["shops"], deepest, deals), "title", "off", "region_name"),
+    ]
+    return reduce(DataFrame.unionByName, charts)
+
+
 def _found_platforms(views: DataFrame, subs: DataFrame) -> DataFrame:
     """Views whose query finds platforms, with the sorted ``found`` names."""
     queries = pattern_queries(views, "plan_type")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import explore, models as m
-from pricelens.operators.affordability import payoff_table
+from pricelens.operators.affordability import game_payoff, payoff_table
 from pricelens.operators.order import first_by
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
@@ -174,6 +174,31 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_payoff_models(spark, data_dir, out)
 
 
+FORWARD_CHECK_SCHEMA = "model string, train_rows bigint, test_rows bigint, error double, naive_error double"
+
+
+def model_forward_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the pay-off models on past scrapes and test them on the newest one.
+
+    A random split would let a model see the day that it is tested on. With a
+    single scrape date there is nothing to test, and so no row.
+    """
+    inp, out = Inputs(spark, data_dir), new_work_dir(spark, "model_forward_check")
+    payoff = game_payoff(inp.games, inp.code_maps, inp.wages, keep=("scraped_ts",))
+    rows = m.payoff_model_rows(payoff_table(payoff, keep=("platforms", "scraped_ts")))
+    rows = _materialise(spark, rows.withColumn("scrape_date", F.to_date("scraped_ts")), f"{out}/rows")
+    dates = rows.agg(F.min("scrape_date").alias("first"), F.max("scrape_date").alias("last")).first()
+    if dates["first"] == dates["last"]:
+        return spark.createDataFrame([], FORWARD_CHECK_SCHEMA)
+    rows = rows.withColumn("is_test", F.col("scrape_date") == F.lit(dates["last"]))
+    checks = []
+    for name, target in (("work_hours", "work_hours_to_afford"), ("play_hours", "play_hours_to_payoff"), ("buy_now", "buy_now")):
+        _, pred = m.fit_buy_now(rows) if name == "buy_now" else m.fit_payoff_regressor(rows, target)
+        pred = _materialise(spark, pred, f"{out}/predictions/{name}")
+        checks.append(m.against_naive_guess(name, rows, pred, target, classes=name == "buy_now"))
+    return checks[0].unionByName(checks[1]).unionByName(checks[2])
+
+
 def load_payoff_models(path: str) -> dict[str, PipelineModel]:
     return {name: PipelineModel.load(f"{path}/models/{name}") for name in PAYOFF_MODELS}
 

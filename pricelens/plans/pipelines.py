@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.parsing import is_blank, scrape_time
+from pricelens.functions.parsing import GAME_PRICE_SYMBOLS, amount_from_text, is_blank, scrape_time
 from pricelens.operators import affordability as aff_ops
-from pricelens.operators import cleaning
+from pricelens.operators import cleaning, reports
 from pricelens.plans import extract
 from pricelens.plans.inputs import Inputs
 from pricelens.session import new_work_dir
@@ -107,3 +107,62 @@ def pages_to_work_hours(spark: SparkSession, data_dir: str, out: str | None = No
         "country_code", F.col("title").alias("name"), F.col("current_price").alias("price_usd"),
         F.col("work_hours_to_afford").alias("hours"))
     return plan_hours.unionByName(game_hours)
+
+
+def reprice_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Price the offers and listings that cleaning drops for want of an exchange rate.
+
+    Built-in rates are used. The rescued records are written to
+    ``rescued_subscriptions`` and ``rescued_games`` under ``out``, in the layout of
+    the clean tables, and those without a built-in rate to ``still_dropped``. A
+    game's original price gets a built-in rate only where it had none. Returns the
+    rescued records.
+    """
+    inp, out = Inputs(spark, data_dir), out or new_work_dir(spark, "reprice_rejects")
+    fallback = inp.raw("fallback_rates")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(write_table(df, f"{out}/{name}"))
+
+    offers = inp.priced_subs.filter("price IS NULL AND amount IS NOT NULL")
+    offers = written(cleaning.fill_price(offers, "price", "amount", "code", fallback), "repriced_offers")
+    listings = inp.priced_games.filter(F.col("current_price_usd").isNull()
+                                       & amount_from_text("current_price", GAME_PRICE_SYMBOLS).isNotNull())
+    for kind in ("current_price", "original_price"):
+        listings = cleaning.fill_price(listings, f"{kind}_usd", amount_from_text(kind, GAME_PRICE_SYMBOLS), f"{kind}_code", fallback)
+    listings = written(listings, "repriced_listings")
+    write_table(cleaning.clean_subscriptions(offers, inp.code_maps), f"{out}/rescued_subscriptions")
+    write_table(cleaning.clean_games(listings, inp.code_maps), f"{out}/rescued_games")
+    records = offers.select(F.lit("subscriptions").alias("dataset"), F.col("offer_id").alias("record_id"),
+                            F.col("code").alias("currency_code"), F.col("price").alias("price_usd")).unionByName(
+        listings.select(F.lit("games").alias("dataset"), F.col("listing_id").alias("record_id"),
+                        F.col("current_price_code").alias("currency_code"), F.col("current_price_usd").alias("price_usd")))
+    write_table(records.filter("price_usd IS NULL").drop("price_usd"), f"{out}/still_dropped")
+    return records.filter("price_usd IS NOT NULL")
+
+
+def load_impact(spark: SparkSession, data_dir: str, report: str | None = None, out: str | None = None) -> DataFrame:
+    """Bring the regional affordability report up to date after the newest load.
+
+    ``report`` is the folder of the report as it was before. Only regions that the
+    load touched are worked out again; the others are taken from it. Without it,
+    all regions are. The new report is written to ``region_affordability`` under
+    ``out``, and what changed to ``changes``, which is returned.
+    """
+    inp, out = Inputs(spark, data_dir), out or new_work_dir(spark, "load_impact")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(write_table(df, f"{out}/{name}"))
+
+    newest = inp.raw("plan_offers").agg(F.max("batch_id")).first()[0]
+    subs = cleaning.clean_subscriptions(inp.priced_subs, inp.code_maps, keep=("batch_id",))
+    aff = written(aff_ops.affordability(subs, inp.wages, keep=("batch_id",)), "affordability")
+    changes = written(reports.load_changes(aff, newest), "changes")
+    if report is None:
+        current = reports.region_affordability(aff)
+    else:
+        touched = changes.select("region")
+        current = reports.region_affordability(aff.join(touched, "region", "left_semi")).unionByName(
+            spark.read.parquet(report).join(touched, "region", "left_anti"))
+    write_table(current, f"{out}/region_affordability")
+    return changes
