@@ -3,7 +3,8 @@
 A vector is represented by its nearest pivots in order of distance. Near
 vectors see the pivots in a similar order, which the footrule distance measures
 (the sum of the differences in rank). Each pivot has an inverted file of the
-vectors that rank it, so only shared pivots cost work. The vectors with the
+vectors that rank it, so only shared pivots cost work. These files are written
+once, in blocks of vectors, and every search reads them. The vectors with the
 smallest footrule distance are compared with the query exactly.
 """
 
@@ -20,11 +21,13 @@ from pricelens.llm.storage import stored
 from pricelens.sources.tables import read_table
 
 # Pivots, and how many of its nearest ones represent a vector.
-PIVOTS = 128
-RANKED = 64
+PIVOTS = 512
+RANKED = 128
 
-# Share of the vectors that are compared exactly, by footrule distance.
-RERANKED = 0.3
+# Share of the vectors that are compared exactly, by footrule distance, and the
+# least number of an index block's vectors, as a multiple of the neighbours wanted.
+RERANKED = 0.1
+LEAST_RERANKED = 20
 
 # Queries that are searched for together, and vectors that are indexed together.
 QUERY_BLOCK = 2048
@@ -58,20 +61,48 @@ def pivot_weights(vectors: np.ndarray, pivots: np.ndarray, ranked: int) -> np.nd
     return out
 
 
-def shared_rank(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """How far each vector's footrule distance to each query is below its maximum (halved).
+def posted(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The inverted files of a block, one after the other: vectors, their weights, and where each file ends."""
+    pivot, vector = np.nonzero(weights.T)
+    ends = np.cumsum(np.bincount(pivot, minlength=weights.shape[1]))
+    return vector.astype("<u2"), weights[vector, pivot].astype("<i2"), ends.astype("<i4")
+
+
+def shared_rank(queries: np.ndarray, size: int, files: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """How far the footrule distance of each of ``size`` vectors to each query is below its maximum (halved).
 
     Read pivot by pivot from the inverted files: a pivot that both rank adds the
     smaller of the two weights.
     """
-    total = np.zeros((len(queries), len(vectors)), np.int16)
-    for pivot in range(queries.shape[1]):
-        q, posted = np.flatnonzero(queries[:, pivot]), np.flatnonzero(vectors[:, pivot])
-        if len(q) and len(posted):
-            total[np.ix_(q, posted)] += np.minimum.outer(queries[q, pivot], vectors[posted, pivot])
+    total, start = np.zeros((len(queries), size), np.int16), 0
+    vectors, weights, ends = files
+    for pivot, end in enumerate(ends):
+        q = np.flatnonzero(queries[:, pivot])
+        if len(q) and end > start:
+            total[np.ix_(q, vectors[start:end])] += np.minimum.outer(queries[q, pivot], weights[start:end])
+        start = end
     return total
 
 
+def permutation_index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Store ``(id, vector)`` rows in blocks, each with its vectors' pivot orders posted by pivot."""
+    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+
+    def post(batches):
+        for batch in batches:
+            for first in range(0, batch.num_rows, INDEX_BLOCK):
+                part = batch.slice(first, INDEX_BLOCK)
+                block = matrix(part.column(1))
+                files = posted(pivot_weights(block, shared.value, RANKED))
+                yield pa.RecordBatch.from_pydict({
+                    "ids": pa.array([part.column(0).to_pylist()], pa.list_(part.column(0).type)),
+                    **{name: pa.array([values.tobytes()], pa.binary()) for name, values in zip(
+                        ("vectors", "posted", "weights", "ends"), (block.astype("<f8"), *files))}})
+
+    kind = vectors.schema["id"].dataType.simpleString()
+    return stored(vectors.mapInArrow(post, f"ids array<{kind}>, vectors binary, posted binary, weights binary, ends binary"))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, reranked: float = RERANKED,
             vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query.
@@ -80,19 +111,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, reranked: float
     not its own neighbour. Pivots come from a bounded sample, but every vector
     is indexed. Vectors whose footrule distance ties with the last one taken
     are compared as well, so repeated vectors are never cut apart. Queries are
-    searched for in blocks, each against all vectors where these lie.
+    searched for in blocks, each in the whole stored index.
     """
     spark = vectors.sparkSession
-    index = stored(usable(vectors, vec_id, vector))
-    asked = stored(index.join(queries.select(F.col(vec_id).alias("id")).distinct(), "id", "left_semi"))
-    sample = index.orderBy(F.xxhash64("id"), "id").limit(4 * PIVOTS).collect()
+    rows = stored(usable(vectors, vec_id, vector))
+    asked = stored(rows.join(queries.select(F.col(vec_id).alias("id")).distinct(), "id", "left_semi"))
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(4 * PIVOTS).collect()
     distinct = list(dict.fromkeys(tuple(r["vector"]) for r in sample))[:PIVOTS]
     pivots = np.array(distinct, float)
-    kind = index.schema["id"].dataType.simpleString()
+    kind = rows.schema["id"].dataType.simpleString()
     blocks = math.ceil(asked.count() / QUERY_BLOCK)
     if not blocks:
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
-    found = None
+    index, found = permutation_index(rows, pivots), None
     for block in range(blocks):
         rows = asked.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").collect()
         shared = spark.sparkContext.broadcast((
@@ -112,11 +143,12 @@ def _searcher(shared, k: int, reranked: float):
         weights = pivot_weights(queries, pivots, RANKED)
         best = [[] for _ in names]
         for batch in batches:
-            for first in range(0, batch.num_rows, INDEX_BLOCK):
-                part = batch.slice(first, INDEX_BLOCK)
-                ids, vectors = part.column(0).to_pylist(), matrix(part.column(1))
-                near = shared_rank(weights, pivot_weights(vectors, pivots, RANKED))
-                take = min(len(ids), max(math.ceil(reranked * len(ids)), 5 * k))
+            for row in range(batch.num_rows):
+                ids = batch.column(0)[row].as_py()
+                block, *files = (np.frombuffer(batch.column(c)[row].as_buffer(), kind) for c, kind in enumerate(("<f8", "<u2", "<i2", "<i4"), 1))
+                vectors = block.reshape(len(ids), -1)
+                near = shared_rank(weights, len(ids), files)
+                take = min(len(ids), max(math.ceil(reranked * len(ids)), LEAST_RERANKED * k))
                 least = np.partition(near, len(ids) - take, 1)[:, len(ids) - take]
                 for q, name in enumerate(names):
                     at = np.flatnonzero(near[q] >= least[q])
