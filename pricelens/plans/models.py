@@ -177,9 +177,10 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 FORWARD_CHECK_SCHEMA = "model string, train_rows bigint, test_rows bigint, error double, naive_error double"
 
 
-def model_forward_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_forward_check(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
     """Train the pay-off models on past scrapes and test them on the newest one.
 
+    ``rounds`` is the number of boosting rounds of the two hours models.
     A random split would let a model see the day that it is tested on. With a
     single scrape date there is nothing to test, and so no row.
     """
@@ -193,7 +194,7 @@ def model_forward_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.withColumn("is_test", F.col("scrape_date") == F.lit(dates["last"]))
     checks = []
     for name, target in (("work_hours", "work_hours_to_afford"), ("play_hours", "play_hours_to_payoff"), ("buy_now", "buy_now")):
-        _, pred = m.fit_buy_now(rows) if name == "buy_now" else m.fit_payoff_regressor(rows, target)
+        _, pred = m.fit_buy_now(rows) if name == "buy_now" else m.fit_payoff_regressor(rows, target, rounds)
         pred = _materialise(spark, pred, f"{out}/predictions/{name}")
         checks.append(m.against_naive_guess(name, rows, pred, target, classes=name == "buy_now"))
     return checks[0].unionByName(checks[1]).unionByName(checks[2])
