@@ -68,3 +68,12 @@ def test_building_a_query_starts_few_jobs(spark, small_dir):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) <= 3
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_fx_snapshot_with_codes_that_differ_in_case_can_be_written(spark, tmp_path):
+    quotes = spark.createDataFrame([(1, "PLN", "4.1"), (2, "pln", "4.2")], "quote_id bigint, code string, quote string")
+    cleaning.fx_snapshot(quotes, ["PLN", "pln"]).write.parquet(str(tmp_path / "row"))
+    read = spark.newSession()
+    read.conf.set("spark.sql.caseSensitive", "true")
+    assert read.read.parquet(str(tmp_path / "row")).first().asDict() == {"USD": "1", "PLN": "4.1", "pln": "4.2"}
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
