@@ -106,3 +106,21 @@ def test_projection_of_a_line(spark):
     for r in m.project_pca(df).collect():
         k = int(r.region[1:])
         assert abs(r.pc1 - k * 5 ** 0.5) < 1e-9 and abs(r.pc2) < 1e-9 and abs(r.ratio1 - 1) < 1e-9
+
+
+def test_training_reads_groups_of_equal_rows(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("id AS listing_id", "'C' AS country_code", "if(id % 2 = 0, 'US', 'DE') AS region", "'win' AS os",
+                                        "cast(id % 5 AS double) AS original_price", "0.0D AS discount_pct", "1 AS days_since_release",
+                                        "2.0D AS hourly_wage_usd", "id % 4 = 3 AS is_test", "cast(id % 5 + id % 3 AS double) AS target")
+    seen, fit = [], m.GBTRegressor._fit
+
+    def counted(self, data):
+        seen.append(data.count())
+        return fit(self, data)
+
+    monkeypatch.setattr(m.GBTRegressor, "_fit", counted)
+    _, pred = m.fit_payoff_regressor(rows, "target", rounds=60)
+    assert seen == [10]  # five prices in two regions
+    assert pred.count() == 1500
+    # The mean of id % 3 is 1 at every price.
+    assert all(abs(r.predicted - (r.listing_id % 5 + 1)) < 0.2 for r in pred.collect())
