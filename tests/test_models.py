@@ -124,3 +124,20 @@ def test_training_reads_groups_of_equal_rows(spark, monkeypatch):
     assert pred.count() == 1500
     # The mean of id % 3 is 1 at every price.
     assert all(abs(r.predicted - (r.listing_id % 5 + 1)) < 0.2 for r in pred.collect())
+
+
+def test_price_model_reads_groups_of_equal_offers(spark, monkeypatch):
+    aff = spark.range(4000).selectExpr("id AS offer_id", "'C' AS country_code", "if(id % 2 = 0, 'A', 'B') AS platform", "'T' AS plan_tier",
+                                       "5.0D AS hourly_wage_usd", "cast(10 + 10 * (id % 2) + id % 3 AS double) AS price")
+    seen, fit = [], m.RandomForestRegressor._fit
+
+    def counted(self, data):
+        seen.append((data.count(), data.agg(F.sum("weight")).first()[0]))
+        return fit(self, data)
+
+    monkeypatch.setattr(m.RandomForestRegressor, "_fit", counted)
+    _, pred = m.fit_price_model(aff, trees=20)
+    groups, weight = seen[0]
+    assert groups == 2 * m.SAMPLE_PARTS and weight + pred.count() == 4000
+    # The mean of id % 3 is 1 on both platforms.
+    assert all(abs(r.predicted - (11 + 10 * (r.offer_id % 2))) < 0.2 for r in pred.collect())
