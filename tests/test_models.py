@@ -141,3 +141,12 @@ def test_price_model_reads_groups_of_equal_offers(spark, monkeypatch):
     assert groups == 2 * m.SAMPLE_PARTS and weight + pred.count() == 4000
     # The mean of id % 3 is 1 on both platforms.
     assert all(abs(r.predicted - (11 + 10 * (r.offer_id % 2))) < 0.2 for r in pred.collect())
+
+
+def test_models_share_games_that_are_cleaned_once(spark, small_dir):
+    from pricelens.plans import models as plans
+
+    inputs = plans._training_inputs(spark, small_dir)
+    for rows in (inputs.games, plans._payoff_rows(inputs)):
+        assert "store_listings" not in " ".join(rows.inputFiles())
+    assert inputs.games.count() == plans.Inputs(spark, small_dir).games.count()
