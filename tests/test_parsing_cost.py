@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pricelens.functions.parsing import GAME_PRICE_SYMBOLS, amount_from_text, store_date
+from pricelens.operators.cleaning import to_usd
 
 
 def test_each_text_is_trimmed_once(spark):
@@ -17,3 +18,19 @@ def test_store_dates(spark):
     texts = ["8 Apr, 2020", "31 DEC, 1999", "30 Feb, 2021", "1 Foo, 2020", "", None]
     dates = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").select("k", F.date_format(store_date("t"), "yyyy-MM-dd").alias("d"))
     assert [r.d for r in dates.orderBy("k").collect()] == ["2020-04-08", "1999-12-31", None, None, None, None]
+
+
+def test_dates_whatever_the_case_and_length_of_their_parts(spark):
+    texts = ["08 aPR, 2020", "18 apr, 2020", "8 Apr, 2020 ", " 8 Apr, 2020", "8  Apr, 2020", "8 Apr, 20201", "0 Jan, 2020"]
+    dates = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", F.date_format(store_date("t"), "yyyy-MM-dd").alias("d"))
+    assert [r.d for r in dates.orderBy("k").collect()] == ["2020-04-08", "2020-04-18", None, None, None, None, None]
+    plan = spark.createDataFrame([("8 Apr, 2020",)], "t string").select(store_date("t").alias("d"))._jdf.queryExecution().analyzed().toString()
+    assert "regexp_extract" not in plan and plan.lower().count("rlike") == 1
+
+
+def test_an_amount_is_worked_out_once_for_its_dollars(spark):
+    rows = spark.createDataFrame([(5.0, "USD", None), (5.0, "EUR", 0.5), (5.0, "EUR", None), (5.0, "EUR", 0.0), (None, "USD", 1.0), (5.0, None, 2.0)],
+                                 "amount double, code string, rate double")
+    usd = rows.select(to_usd(F.abs("amount"), F.col("code"), F.col("rate")).alias("usd"))
+    assert [r.usd for r in usd.collect()] == [5.0, 10.0, None, None, None, 2.5]
+    assert usd._jdf.queryExecution().analyzed().toString().count("abs(") == 1
