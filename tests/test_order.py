@@ -3,6 +3,9 @@ made-up rows with one hot group and many equal prices."""
 
 import random
 
+from pyspark.sql import functions as F
+
+from pricelens.operators.explore import game_price_list
 from pricelens.operators.order import rank_within_groups
 
 
@@ -21,3 +24,16 @@ def test_rank_within_groups_matches_brute_force(spark):
         for pos, (_, i) in enumerate(sorted(items), start=1):
             want[(g, i)] = pos
     assert got == want
+
+
+def test_a_long_price_list_that_many_ask_for_is_handed_out_by_many_tasks(spark):
+    games = spark.range(2000).selectExpr(
+        "'Hot Game' AS title", "id AS listing_id", "'Norland' AS region_name", "CAST(id % 7 AS double) AS current_price",
+        "9.0D AS original_price", "-5.0D AS discount")
+    requests = spark.range(50).selectExpr("id AS request_id", "'hot' AS query")
+    rows = game_price_list(requests, games).withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in rows.groupBy("task").count().collect()]
+    assert sum(per_task) == 50 * 2000
+    assert max(per_task) < 50_000
+    first = rows.filter("request_id = 49").orderBy("rank").limit(3).collect()
+    assert [(r["rank"], r["listing_id"]) for r in first] == [(1, 0), (2, 7), (3, 14)]
