@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pricelens.functions.numeric import cents_mean
 from pricelens.operators.affordability import paid_only
 from pricelens.operators.explore import match_patterns, pattern_queries
-from pricelens.operators.order import first_by, rank_within_groups, top_k_per_group
+from pricelens.operators.order import first_by, ranked_lists, top_k_per_group
 from pricelens.session import materialize
+from pricelens.sources.io import written
+from pricelens.sources.tables import condensed
 
 
 def _entries(col: str) -> Column:
@@ -172,12 +174,14 @@ def plan_price_lookup(views: DataFrame, subs: DataFrame) -> DataFrame:
     NULL stands for all plans. Ranks run from 1 by (price, offer_id).
     """
     views = _found_platforms(views, subs).withColumn("wanted", _digest("found", "plan_type"))
-    lists = (views.dropDuplicates(["wanted"])
-             .select("wanted", F.col("plan_type").alias("plan"), F.explode("found").alias("platform")))
+    # Platforms are few, so offers must not be dealt by them: written, the short table of lists is broadcast.
+    lists = written(views.dropDuplicates(["wanted"])
+                    .select("wanted", F.col("plan_type").alias("plan"), F.explode("found").alias("platform")), "price_lookups")
+    lists = condensed(lists, lists)
     paid = paid_only(subs).select("offer_id", "platform", "region", "plan_type", "price")
     one_plan = (lists.filter(F.col("plan").isNotNull()).withColumnRenamed("plan", "plan_type")
                 .join(paid, ["platform", "plan_type"]))
     all_plans = lists.filter(F.col("plan").isNull()).drop("plan").join(paid, "platform")
-    ranked = rank_within_groups(one_plan.unionByName(all_plans), ["wanted"], "price", "offer_id")
-    return views.select("view_id", "wanted").join(ranked, "wanted").select(
+    askers = written(views.select("view_id", "wanted"), "price_lookups")
+    return ranked_lists(askers, one_plan.unionByName(all_plans), "wanted", "price", "offer_id").select(
         "view_id", "rank", "offer_id", "platform", "region", "plan_type", "price")
