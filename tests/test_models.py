@@ -150,3 +150,7 @@ def test_models_share_games_that_are_cleaned_once(spark, small_dir):
     for rows in (inputs.games, plans._payoff_rows(inputs)):
         assert "store_listings" not in " ".join(rows.inputFiles())
     assert inputs.games.count() == plans.Inputs(spark, small_dir).games.count()
+
+
+def test_forests_remember_the_nodes_of_rows():
+    assert m._forest_classifier(2, "sqrt", "y").getCacheNodeIds() and m._forest_regressor(2, "all", "y").getCacheNodeIds()
