@@ -16,7 +16,7 @@ def test_results_keep_their_names_and_errors_are_raised(spark):
         side_by_side(spark, {"a": lambda: 1 // 0, "b": lambda: 1})
 
 
-@pytest.mark.parametrize("query, fits", [("regression_metrics", 3), ("confusion_matrix", 2), ("accuracy", 2), ("model_training_job", 3)])
+@pytest.mark.parametrize("query, fits", [("regression_metrics", 3), ("confusion_matrix", 2), ("accuracy", 2), ("model_training_job", 3), ("model_forward_check", 3)])
 def test_models_are_fitted_at_the_same_time(spark, small_dir, monkeypatch, query, fits):
     # Each made-up fit waits until all others have started, too.
     started = Barrier(fits, timeout=60)
