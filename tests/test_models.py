@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pricelens.operators import models as m
+from pricelens.plans import models
 
 
 def test_kmeans_recovers_planted_clusters(spark):
@@ -154,3 +155,8 @@ def test_models_share_games_that_are_cleaned_once(spark, small_dir):
 
 def test_forests_remember_the_nodes_of_rows():
     assert m._forest_classifier(2, "sqrt", "y").getCacheNodeIds() and m._forest_regressor(2, "all", "y").getCacheNodeIds()
+
+
+def test_filling_prices_cleans_the_games_once(spark, small_dir):
+    plan = models.impute_median(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan.lower()
