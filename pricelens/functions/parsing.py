streaming_game_cleaning: read each price, discount and scrape time once

Symptom: Cleaning 2,060,606 listings as a stream took 2595 CPU seconds a GB; one stage used 64 of them in absolute CPU seconds.
Evidence: Spark moved the filter on the dollar price below the price and so read each price text twice. The code generated for a row passed 8,000 bytes, above which the JVM leaves a method uncompiled.
Fix: The filter now tells from the text whether there is a price. Discounts are worked out once for each row, and scrape times once for each micro-batch.
Effect: at 1 GB of input CPU 2215 -> 1837 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 9.05 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9612 -> 7165 s, shuffle 21.95 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 51.55 -> 53.51 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 2316 -> 1899 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 8.81 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -67,11 +67,20 @@ def amount_from_text(c: Column | str, tokens: list[str] = CURRENCY_TOKENS) -> Co
     return F.regexp_replace(s, "[^0-9.]", "").try_cast("double")
 
 
+def has_amount(c: Column | str) -> Column:
+    """Whether ``amount_from_text`` finds a number: the text has a digit and at most one dot.
+
+    That takes far less work than reading the number. Tokens must hold neither digits nor dots.
+    """
+    s = col_of(c)
+    return s.rlike("[0-9]") & ~s.rlike(r"(?s)\..*\.")
+
+
 def discount_value(c: Column | str) -> Column:
     """Signed discount from badge text such as ``-75%``; anything else is 0."""
     s = strip_ws(F.replace(col_of(c), F.lit("%"), F.lit("")))
-    numeric = s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    return F.when(numeric, s.try_cast("double")).otherwise(F.lit(0.0))
+    number = F.regexp_extract(s, r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$", 0)
+    return F.coalesce(number.try_cast("double"), F.lit(0.0))
 
 
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]

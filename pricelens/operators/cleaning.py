@@ -19,6 +19,7 @@ from pricelens.functions.parsing import (
     amount_from_text,
     clean_title,
     discount_value,
+    has_amount,
     is_blank,
     scrape_time,
     strip_ws,
@@ -375,6 +376,10 @@ def price_games(listings: DataFrame, code_maps: DataFrame, rates: DataFrame) ->
         df = attach_rate(df, rates, code, f"{kind}_rate")
         amount = amount_from_text(kind, GAME_PRICE_SYMBOLS)
         df = df.withColumn(f"{kind}_usd", r2(to_usd(amount, F.col(code), F.col(f"{kind}_rate"))))
+    # Spark moves a filter on the price below it and so reads each text twice, unless the
+    # filter can tell from the text that there is a price, which is then never NULL.
+    priced = has_amount("current_price") & ((F.col("current_price_code") == "USD") | (F.col("current_price_rate") != 0))
+    df = df.withColumn("current_price_usd", F.when(priced, F.coalesce("current_price_usd", F.lit(0.0))))
     return (df.withColumn("title_clean", clean_title("title"))
             .withColumn("discount_value", discount_value("discount")))
 
