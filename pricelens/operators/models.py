accuracy: predict discounts once for all rows with equal features

Symptom: With 2,060,606 listings, scoring the 480,440 test rows of the discount model was the query's dearest stage, at 95 of 422 CPU seconds.
Evidence: Each row was led through 150 deep trees, yet these rows have only 459 different sets of features.
Fix: Each set of features is predicted once and the prediction is joined back to the rows. The table of predictions is written first, so Spark broadcasts it only while it is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2880 -> 1867 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 35.19 -> 35.69 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 14125 -> 7772 s, shuffle 11.05 -> 11.05 GB, spill 0.00 -> 0.00 GB, read 70.17 -> 70.77 GB, longest task 62 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2858 -> 1774 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 31.45 -> 32.24 GB, longest task 49 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.numeric import r3, r4, r5
 from pricelens.session import materialize
+from pricelens.sources.io import written
 
 SEED = 42
 TEST_SHARE = 0.25
@@ -262,6 +263,21 @@ def fit_trees(train: DataFrame, encoders: list, features: list[str], estimator,
     return PipelineModel([*encoding.stages, bins, vectors, estimator.setWeightCol("weight").fit(groups)])
 
 
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``prediction`` of a tree ensemble that has few features.
+
+    Many rows are then alike to the trees. Each set of equal features is led through
+    all trees once, and its prediction is joined back to the rows.
+    """
+    *encoders, vectors, trees = model.stages
+    features = vectors.getInputCols()
+    encoded = PipelineModel(encoders).transform(rows)
+    alike = PipelineModel([vectors, trees]).transform(encoded.select(*features).distinct())
+    alike = written(alike.select(*[F.col(c).alias(f"__{c}") for c in features], "prediction"), "predictions")
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in features]
+    return encoded.join(alike, same).drop(*[f"__{c}" for c in features])
+
+
 def price_model_rows(aff: DataFrame) -> DataFrame:
     rows = aff.filter((F.col("price") > 0) & F.col("hourly_wage_usd").isNotNull())
     return rows.withColumn("is_test", is_test("offer_id", "country_code"))
@@ -311,7 +327,7 @@ def fit_discount_model(games: DataFrame, trees: int = 150):
     def lab(c: Column) -> Column:
         return F.when(c == 1.0, F.lit(DISCOUNT_LABELS[0])).otherwise(F.lit(DISCOUNT_LABELS[1]))
 
-    pred = model.transform(rows.filter(F.col("is_test"))).select(
+    pred = predict(model, rows.filter(F.col("is_test"))).select(
         "listing_id", lab(F.col("label")).alias("actual"), lab(F.col("prediction")).alias("predicted"))
     pred = pred.withColumn("result", F.when(F.col("actual") == F.col("predicted"), F.lit("Correct"))
                            .otherwise(F.lit("Wrong")))

@@ -160,3 +160,20 @@ def test_forests_remember_the_nodes_of_rows():
 def test_filling_prices_cleans_the_games_once(spark, small_dir):
     plan = models.impute_median(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "parquet" not in plan.lower()
+
+
+def test_equal_features_are_predicted_once(spark, monkeypatch):
+    games = spark.range(3000).selectExpr("id AS listing_id", "if(id % 7 = 0, NULL, if(id % 2 = 0, 'US', 'DE')) AS region_name", "if(id % 3 = 0, NULL, 'win') AS platforms",
+                                         "if(id % 5 = 0, NULL, cast(id % 5 AS double)) AS original_price", "if(id % 4 < 2, -10.0D, 0.0D) AS discount")
+    seen, write = [], m.written
+
+    def counted(df, job):
+        seen.append(write(df, job))
+        return seen[-1]
+
+    monkeypatch.setattr(m, "written", counted)
+    model, pred = m.fit_discount_model(games.unionByName(games.limit(9)), trees=5)
+    assert seen[0].count() <= 4 * 3 * 2  # prices, regions and systems
+    rows = m.discount_model_rows(games.unionByName(games.limit(9))).filter("is_test")
+    plain = model.transform(rows).selectExpr("listing_id", "if(prediction = 1, 'Discounted', 'Full Price') AS predicted")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, pred.select("listing_id", "predicted").collect()))
